@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have and still be broadcast. A side
-# above it is joined with a shuffle instead (sort-merge, or whatever AQE
-# picks once it has seen the real sizes).
-BROADCAST_MAX_ROWS = 200_000
+# Largest estimated size a side may have and still be broadcast. Above it
+# the join is left to the planner: a shuffle join, or a broadcast that AQE
+# chooses once it has measured the real side at run time.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame's optimized plan, without running it.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    dimension and never scans a large table in full.
+    For file scans this is the on-disk size of the files read, and filters
+    never lower it, so it does not understate a dimension read from storage.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its estimated size is at most ``max_bytes``."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

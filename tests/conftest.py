@@ -74,13 +74,11 @@ def duck_odd():
     return duck_for(data_root("odd"))
 
 
-def _norm(value, digits):
+def _norm(value):
     if value is None:
         return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, digits)
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
     if isinstance(value, datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, date):
@@ -90,18 +88,38 @@ def _norm(value, digits):
     return value
 
 
-def normalized(rows, digits=9):
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+def _sort_key(row):
+    return tuple(
+        (v is None, str(type(v)), round(v, 5) if isinstance(v, float) else (v if v is not None else 0)) for v in row
+    )
+
+
+def normalized(rows):
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_sort_key)
+
+
+def _same(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, float) or isinstance(b, float):
+        return isinstance(a, (int, float)) and isinstance(b, (int, float)) and math.isclose(a, b, rel_tol=rel)
+    return a == b
 
 
-def assert_matches_sql(df, con, sql, digits=9):
+def assert_same_rows(got, expected, rel=1e-9):
+    """Two row lists are equal as multisets, floats compared with a relative tolerance."""
+    assert len(got) == len(expected), (len(got), len(expected))
+    got, expected = normalized(got), normalized(expected)
+    for g, e in zip(got, expected):
+        assert len(g) == len(e) and all(_same(a, b, rel) for a, b in zip(g, e)), f"{g} != {e}"
+
+
+def assert_matches_sql(df, con, sql, rel=1e-9):
     """The DataFrame holds exactly the rows of the SQL, as a multiset, columns by name."""
     got_cols = df.columns
     expected = con.execute(f"SELECT {', '.join(got_cols)} FROM ({sql})").fetchall()
     got = [tuple(r) for r in df.collect()]
-    assert len(got) == len(expected), (len(got), len(expected))
-    assert normalized(got, digits) == normalized(expected, digits)
+    assert_same_rows(got, expected, rel)
 
 
 def plan_text(df) -> str:
