@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homerange.operators import indicators, quality, reports, timeseries, transform
+from homerange.operators import indicators, links, quality, reports, timeseries, transform
+from homerange.plans import ingest
+from homerange.sources import archives, listing
 from homerange.sources.lake import scan_lake
 from homerange.sources.tables import read_table, table_path
 
@@ -271,3 +273,45 @@ def region_directory(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_facts(spark: SparkSession, root: str) -> DataFrame:
     """Typed lake rows without exact repeats."""
     return quality.dedupe_facts(_conformed(spark, root))
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "listing_pages")
+
+
+def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ingest_ledger")
+
+
+def _archives(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "zip_archives")
+
+
+def extract_links(spark: SparkSession, root: str, css_class: str = listing.DOWNLOAD_CLASS) -> DataFrame:
+    """Download links with the given class on every listing page, in document order."""
+    return listing.extract_links(_pages(spark, root), css_class)
+
+
+def skip_leading_links(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Listing links without each page's first ``n`` (documentation) links."""
+    return links.skip_leading_links(listing.extract_links(_pages(spark, root)), n)
+
+
+def build_manifest(spark: SparkSession, root: str, prefix: str = links.RELEASE_HOST) -> DataFrame:
+    """Download URL and file name of every release link."""
+    return links.build_manifest(links.skip_leading_links(listing.extract_links(_pages(spark, root))), prefix)
+
+
+def new_files(spark: SparkSession, root: str) -> DataFrame:
+    """Listed release files not yet in the ledger, each once."""
+    return ingest.release_candidates(_pages(spark, root), _ledger(spark, root))
+
+
+def expand_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Members of the latest fetch of every archive, or an error row for unreadable ones."""
+    return archives.expand_archives(_archives(spark, root))
+
+
+def parse_csv_members(spark: SparkSession, root: str) -> DataFrame:
+    """Text rows of every CSV member of the fetched archives."""
+    return archives.parse_csv_members(_archives(spark, root))
