@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from homerange.operators.links import RELEASE_HOST, build_manifest, new_files, skip_leading_links
 from homerange.operators.transform import BAND, FRACTION, typed_with_reason
-from homerange.sinks.tables import append_ledger, replace_partitions
+from homerange.sinks.tables import append_ledger, read_table_or_empty, replace_partitions
 from homerange.sources.archives import archive_records
 from homerange.sources.listing import DOWNLOAD_CLASS, extract_links
 
@@ -94,8 +94,8 @@ def write_lake(rows: DataFrame, lake_path: str) -> None:
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The typed lake with its columns in record order."""
-    return spark.read.parquet(lake_path).select(*LAKE_RECORD_COLUMNS)
+    """The typed lake with its columns in record order (empty before the first write)."""
+    return read_table_or_empty(spark, lake_path, LAKE_RECORD_SCHEMA).select(*LAKE_RECORD_COLUMNS)
 
 
 def load_archives(spark: SparkSession, archives: DataFrame, paths: LakePaths) -> DataFrame:
