@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homerange.operators import indicators, links, quality, reports, timeseries, transform
+from homerange.operators import forecast, indicators, links, profiles, quality, reports, timeseries, transform
 from homerange.plans import ingest
 from homerange.sources import archives, listing
 from homerange.sources.lake import scan_lake
@@ -315,3 +315,18 @@ def expand_archives(spark: SparkSession, root: str) -> DataFrame:
 def parse_csv_members(spark: SparkSession, root: str) -> DataFrame:
     """Text rows of every CSV member of the fetched archives."""
     return archives.parse_csv_members(_archives(spark, root))
+
+
+def region_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Six mobility profiles of regions by k-means over band fractions."""
+    return profiles.region_clusters(profiles.region_profiles(_conformed(spark, root)), k)
+
+
+def similar_regions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The five regions with the most similar travel profile, for every region."""
+    return profiles.similar_regions(profiles.region_profiles(_conformed(spark, root)), k)
+
+
+def mobility_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
+    """Four-week forecast of each country's daily long-distance fraction."""
+    return forecast.trend_weekday_forecast(reports.country_daily(_flagship(spark, root)), horizon_days)
