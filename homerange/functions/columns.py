@@ -38,12 +38,13 @@ def polygon_level_int(c: Column | str) -> Column:
 
 
 def strict_date(c: Column | str) -> Column:
-    """Date from text that is exactly YYYY-MM-DD and names a real day, else null."""
+    """Date from text that is exactly YYYY-MM-DD and names a real day, else null.
+
+    The pattern fixes the shape; Spark's date cast then rejects days that
+    do not exist (such as 2024-02-30).
+    """
     text = _col(c)
-    day = text.try_cast("date")
-    return F.when(
-        text.rlike(_DAY_PATTERN) & (F.date_format(day, "yyyy-MM-dd") == text), day
-    )
+    return F.when(text.rlike(_DAY_PATTERN), text.try_cast("date"))
 
 
 def release_date(file_name: Column | str) -> Column:

@@ -167,6 +167,9 @@ def similar_regions(profiles: DataFrame, k: int = 5) -> DataFrame:
         *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in itertools.product((-1, 0, 1), repeat=4)]
     )
 
+    # Each round's pending regions depend on every earlier round; with a
+    # shared checkpoint folder configured the chain is cut every round.
+    can_checkpoint = bool(data.sparkSession.sparkContext.getCheckpointDir())
     pending = data
     found: list[DataFrame] = []
     while True:
@@ -202,6 +205,8 @@ def similar_regions(profiles: DataFrame, k: int = 5) -> DataFrame:
         if last_round:
             break
         pending = pending.join(done_ids, "gadm_id", "left_anti")
+        if can_checkpoint:
+            pending = pending.checkpoint()
         if pending.isEmpty():
             break
         radius *= 2

@@ -27,8 +27,14 @@ _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def duplicate_keys_report(conformed: DataFrame) -> DataFrame:
-    """Region-day-band keys with more than one row; one distinct fraction means exact repeats."""
-    grouped = conformed.groupBy("gadm_id", "ds", BAND).agg(
+    """Region-day-band keys with more than one row; one distinct fraction means exact repeats.
+
+    The key is nearly unique, so map-side combining saves little: rows are
+    spread by the key once, and the count and both distinct counts then run
+    within each partition without a second shuffle.
+    """
+    keys = ["gadm_id", "ds", BAND]
+    grouped = conformed.repartition(*keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(FRACTION).alias("distinct_fractions"),
         F.countDistinct("file_name").alias("files"),
