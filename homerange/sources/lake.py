@@ -23,16 +23,21 @@ LAKE_SCHEMA = T.StructType(
 LAKE_COLUMNS = tuple(f.name for f in LAKE_SCHEMA.fields)
 
 
-def scan_lake(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def scan_lake(spark: SparkSession, path: str | list[str], merge_schema: bool = False) -> DataFrame:
     """Read every lake file as one table, uniting columns by name.
 
-    ``mergeSchema`` unions the file footers by column name, so a column that
-    is missing from some files reads as null there; incompatible types (for
-    example BIGINT in one file and DOUBLE in another) fail loudly instead of
-    being coerced silently. Columns come back in the lake's canonical order;
+    By default the lake's declared schema is given to the reader: Parquet
+    binds columns by name, a column missing from a file reads as null
+    there, and no job is needed to discover the schema, however many
+    files the lake holds. With ``merge_schema=True`` the file footers are
+    read and merged instead (useful to inspect an unfamiliar lake); a type
+    conflict between files, such as BIGINT against DOUBLE, fails either way
+    rather than being coerced. Columns come back in the lake's order;
     nothing is filtered, typed or deduplicated.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    if not merge_schema:
+        return spark.read.schema(LAKE_SCHEMA).parquet(*paths).select(*LAKE_COLUMNS)
     df = spark.read.option("mergeSchema", "true").parquet(*paths)
     present = set(df.columns)
     return df.select(

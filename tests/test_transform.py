@@ -109,3 +109,28 @@ def test_long_distance_plan_pushes_filters_and_broadcasts(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "EqualTo(home_to_ping_distance_category,100+)" in plan
     assert "GreaterThan(distance_category_ping_fraction,0.0)" in plan
+
+
+def test_scan_lake_unites_columns_by_name(spark, scratch_dir):
+    import os
+    import tempfile
+
+    from homerange.sources.lake import scan_lake
+
+    base = tempfile.mkdtemp(prefix="lake-", dir=scratch_dir)
+    spark.createDataFrame(
+        [("g1", "n1", "AAA", "2", "100+", 0.5, "2024-01-01", "f1.csv")],
+        "gadm_id string, gadm_name string, country string, polygon_level string, "
+        "home_to_ping_distance_category string, distance_category_ping_fraction double, ds string, file_name string",
+    ).write.parquet(os.path.join(base, "a"))
+    spark.createDataFrame(
+        [("2024-01-02", 0.25, "g2", "f2.csv", "0", "1")],
+        "ds string, distance_category_ping_fraction double, gadm_id string, file_name string, "
+        "home_to_ping_distance_category string, polygon_level string",
+    ).write.parquet(os.path.join(base, "b"))
+    for merge in (False, True):
+        rows = sorted(tuple(r) for r in scan_lake(spark, [os.path.join(base, "a"), os.path.join(base, "b")], merge).collect())
+        assert rows == [
+            ("g1", "n1", "AAA", "2", "100+", 0.5, "2024-01-01", "f1.csv"),
+            ("g2", None, None, "1", "0", 0.25, "2024-01-02", "f2.csv"),
+        ]
