@@ -209,6 +209,37 @@ def region_directory(conformed: DataFrame) -> DataFrame:
     )
 
 
+def restatement_changes(conformed: DataFrame) -> DataFrame:
+    """How later releases changed earlier values, per region-day-band key.
+
+    A release's value for a key is the mean of its rows for that key. Keys
+    present in at least two releases whose values differ are reported with
+    the first and the latest release, their values and the change. Both
+    aggregations are partial-aggregated; the second runs on one row per key
+    and release.
+    """
+    keys = ["gadm_id", "ds", BAND]
+    per_release = conformed.withColumn("release", release_date("file_name")).groupBy(*keys, "release").agg(
+        F.avg(FRACTION).alias("value")
+    )
+    summary = per_release.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.min_by(F.struct("release", "value"), "release").alias("first"),
+        F.max_by(F.struct("release", "value"), "release").alias("latest"),
+        F.countDistinct("value").alias("values"),
+    )
+    changed = summary.filter((F.col("releases") > 1) & (F.col("values") > 1))
+    return changed.select(
+        *keys,
+        "releases",
+        F.col("first.release").alias("first_release"),
+        F.col("first.value").alias("first_value"),
+        F.col("latest.release").alias("latest_release"),
+        F.col("latest.value").alias("latest_value"),
+        (F.col("latest.value") - F.col("first.value")).alias("change"),
+    )
+
+
 def dedupe_facts(conformed: DataFrame) -> DataFrame:
     """One row per distinct combination of the seven typed columns."""
     return conformed.select(*FACT_COLUMNS).distinct()
@@ -363,3 +394,11 @@ VALIDATE_COUNTRY_CODES_SQL = (
     "UNION ALL SELECT 'duplicate_alpha_2', alpha_2_code, count(*) FROM country_codes WHERE alpha_2_code IS NOT NULL "
     "GROUP BY 2 HAVING count(*) > 1"
 )
+
+RESTATEMENT_CHANGES_SQL = _with_conformed(
+    "SELECT gadm_id, ds, home_to_ping_distance_category, count(*) AS releases, min(release) AS first_release, "
+    "arg_min(value, release) AS first_value, max(release) AS latest_release, arg_max(value, release) AS latest_value, "
+    "arg_max(value, release) - arg_min(value, release) AS change FROM (SELECT gadm_id, ds, "
+    "home_to_ping_distance_category, " + _RELEASE_SQL + " AS release, avg(distance_category_ping_fraction) AS value "
+    "FROM cf GROUP BY 1, 2, 3, 4) GROUP BY 1, 2, 3 HAVING count(*) > 1 AND count(DISTINCT value) > 1"
+)

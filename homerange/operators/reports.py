@@ -256,6 +256,21 @@ def indicator_regression(daily: DataFrame, indicator_series: DataFrame) -> DataF
     return fitted.select("country", "pairs", "slope", "intercept", (F.col("r") * F.col("r")).alias("r2"))
 
 
+def country_weekly(long_distance: DataFrame) -> DataFrame:
+    """Per (country, ISO week starting Monday): distinct days and regions and the mean long-band fraction."""
+    return (
+        long_distance.withColumn("week", F.date_trunc("week", "ds").cast("date"))
+        .groupBy("country", "week")
+        .agg(
+            F.min("country_name").alias("country_name"),
+            F.countDistinct("ds").alias("days"),
+            F.countDistinct("gadm_id").alias("regions"),
+            F.avg(FRACTION).alias("mean_fraction"),
+        )
+        .select("country", "country_name", "week", "days", "regions", "mean_fraction")
+    )
+
+
 def top_regions_monthly(long_distance: DataFrame, k: int = 5) -> DataFrame:
     """Per (country, month): the ``k`` regions with the highest mean long-band fraction.
 
@@ -424,3 +439,9 @@ INDICATOR_REGRESSION_SQL = _SERIES_SQL + (
     "covar_samp(s.x, d.y) / nullif(stddev_samp(s.x) * stddev_samp(d.y), 0) AS r "
     "FROM daily d JOIN series s ON s.country = d.country AND s.ds = d.ds GROUP BY 1) WHERE pairs >= 3 AND vx > 0"
 )
+
+COUNTRY_WEEKLY_SQL = _with_long_distance(
+    "SELECT country, min(country_name) AS country_name, CAST(date_trunc('week', ds) AS DATE) AS week, "
+    "count(DISTINCT ds) AS days, count(DISTINCT gadm_id) AS regions, "
+    "avg(distance_category_ping_fraction) AS mean_fraction FROM ld GROUP BY 1, 3"
+)

@@ -330,3 +330,13 @@ def similar_regions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def mobility_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
     """Four-week forecast of each country's daily long-distance fraction."""
     return forecast.trend_weekday_forecast(reports.country_daily(_flagship(spark, root)), horizon_days)
+
+
+def country_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly country report of long-distance travel."""
+    return reports.country_weekly(_flagship(spark, root))
+
+
+def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Region-day-band values that a later release changed, with the size of the change."""
+    return quality.restatement_changes(_conformed(spark, root))

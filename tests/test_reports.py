@@ -42,6 +42,8 @@ CASES = [
     (jobs.region_directory, quality.REGION_DIRECTORY_SQL),
     (jobs.dedupe_facts, quality.DEDUPE_FACTS_SQL),
     (jobs.validate_country_codes, quality.VALIDATE_COUNTRY_CODES_SQL),
+    (jobs.country_weekly, reports.COUNTRY_WEEKLY_SQL),
+    (jobs.restatement_changes, quality.RESTATEMENT_CHANGES_SQL),
 ]
 
 
