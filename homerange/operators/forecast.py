@@ -18,13 +18,21 @@ def _weekday(c):
     return (F.weekday(c) + 1).cast("int")
 
 
-def trend_weekday_forecast(daily: DataFrame, horizon_days: int = 28, z: float = 1.96) -> DataFrame:
+def trend_weekday_forecast(
+    daily: DataFrame,
+    horizon_days: int = 28,
+    z: float = 1.96,
+    indicator_series: DataFrame | None = None,
+) -> DataFrame:
     """Forecast ``mean_fraction`` for the ``horizon_days`` days after each country's last day.
 
     Columns: country, ds (forecast day), horizon (1..horizon_days),
     forecast, lower and upper (forecast -/+ ``z`` residual standard
-    deviations; the forecast and lower bound are floored at 0), and
-    history_days, the number of days the model was fitted on.
+    deviations; the forecast and lower bound are floored at 0),
+    history_days (days the model was fitted on) and, when an indicator
+    series is given, ``last_indicator``: the country's latest daily
+    indicator value up to its last mobility day, carried along for
+    models that combine mobility with policy levels.
     """
     series = daily.select("country", "ds", F.col("mean_fraction").alias("y"), F.unix_date("ds").alias("t"))
     trend = series.groupBy("country").agg(
@@ -49,6 +57,14 @@ def trend_weekday_forecast(daily: DataFrame, horizon_days: int = 28, z: float =
     future = trend.select("*", horizon).withColumn("ds", F.date_add("last_ds", F.col("horizon")))
     future = future.withColumn("weekday", _weekday("ds")).join(weekly, ["country", "weekday"], "left")
     future = future.join(spread, "country", "left")
+    if indicator_series is not None:
+        known = indicator_series.join(trend.select("country", "last_ds"), "country").filter(
+            F.col("ds") <= F.col("last_ds")
+        )
+        last = known.groupBy("country").agg(F.max_by("indicator_value", "ds").alias("last_indicator"))
+        future = future.join(last, "country", "left")
+    else:
+        future = future.withColumn("last_indicator", F.lit(None).cast("double"))
     level = F.when(F.col("slope").isNull(), F.col("mean_y")).otherwise(
         F.col("intercept") + F.col("slope") * F.unix_date("ds")
     )
@@ -62,4 +78,5 @@ def trend_weekday_forecast(daily: DataFrame, horizon_days: int = 28, z: float =
         F.greatest(point - margin, F.lit(0.0)).alias("lower"),
         (point + margin).alias("upper"),
         "history_days",
+        "last_indicator",
     )

@@ -107,7 +107,7 @@ def load_archives(spark: SparkSession, archives: DataFrame, paths: LakePaths) ->
     write has committed, so a failed or unreadable archive is retried by
     the next run instead of being skipped for good.
     """
-    archive_records(archives).write.mode("overwrite").parquet(paths.staging)
+    archive_records(archives).write.mode("errorifexists").parquet(paths.staging)
     staged = spark.read.parquet(paths.staging)
 
     typed = type_records(staged.filter(F.col("error").isNull()).drop("error"))

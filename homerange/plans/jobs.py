@@ -328,8 +328,9 @@ def similar_regions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def mobility_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
-    """Four-week forecast of each country's daily long-distance fraction."""
-    return forecast.trend_weekday_forecast(reports.country_daily(_flagship(spark, root)), horizon_days)
+    """Four-week forecast of each country's daily long-distance fraction, with its latest policy level."""
+    series = indicators.indicator_series(_latest(spark, root), "policy_stringency")
+    return forecast.trend_weekday_forecast(reports.country_daily(_flagship(spark, root)), horizon_days, indicator_series=series)
 
 
 def country_weekly(spark: SparkSession, root: str) -> DataFrame:

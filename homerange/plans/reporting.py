@@ -94,7 +94,7 @@ def upsert_latest_release(spark: SparkSession, incoming: DataFrame, target: str,
     ranked = F.struct(release_date("file_name").alias("r"), "file_name", *others)
     merged = both.groupBy(*MERGE_KEY).agg(F.max(ranked).alias("w"))
     merged = merged.select(*MERGE_KEY, *[F.col(f"w.{c}").alias(c) for c in ("file_name", *others)])
-    merged.select(*schema.fieldNames()).write.mode("overwrite").parquet(staging)
+    merged.select(*schema.fieldNames()).write.mode("errorifexists").parquet(staging)
     replace_partitions(spark.read.parquet(staging), target, ("ds",))
 
 

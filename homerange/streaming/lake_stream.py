@@ -12,6 +12,8 @@ run; pass ``available_now=False`` to keep the query running.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,7 +141,7 @@ def ingest_archives_stream(
     An archive whose name is already in the ledger when it lands is
     skipped; of several landings of a new name in one batch the earliest
     fetch wins. Records are parsed, typed and stored as in a batch ingest
-    (staging under ``paths.staging``/<batch id>), and names reach the
+    (staging in a new folder under ``paths.staging`` per batch attempt), and names reach the
     ledger only after their rows are written. A replayed batch finds its
     names in the ledger, or rewrites the same (archive, member) parts.
     """
@@ -156,9 +158,8 @@ def ingest_archives_stream(
         first = Window.partitionBy("file_name").orderBy("fetched_at")
         fresh = batch.join(known, "file_name", "left_anti").withColumn("_n", F.row_number().over(first))
         fresh = fresh.filter(F.col("_n") == 1).drop("_n")
-        batch_paths = ingest.LakePaths(
-            paths.lake, paths.quarantine, paths.errors, f"{paths.staging}/{batch_id}", paths.ledger
-        )
+        staging = f"{paths.staging}/{batch_id}-{uuid.uuid4().hex}"
+        batch_paths = ingest.LakePaths(paths.lake, paths.quarantine, paths.errors, staging, paths.ledger)
         ingest.load_archives(spark, fresh, batch_paths)
 
     return _run(stream.writeStream.foreachBatch(load), checkpoint, available_now)

@@ -108,3 +108,18 @@ def test_forecast_recovers_trend_and_weekly_pattern(spark):
     naive = [abs(rows[69][2] - truth[r.ds]) for r in got]
     assert max(errors) < 2e-3 and sum(errors) < sum(naive)
     assert all(r.lower <= r.forecast <= r.upper for r in got)
+
+
+def test_forecast_carries_latest_indicator_up_to_last_day(spark):
+    # Made-up series: mobility to 2024-01-10, indicator values before and after it.
+    daily = spark.createDataFrame(
+        [("AAA", date(2024, 1, d), 0.1 + d / 1000) for d in range(1, 11)], "country string, ds date, mean_fraction double"
+    )
+    series = spark.createDataFrame(
+        [("AAA", date(2024, 1, 3), 40.0), ("AAA", date(2024, 1, 9), 55.0), ("AAA", date(2024, 1, 12), 70.0),
+         ("BBB", date(2024, 1, 9), 10.0)],
+        "country string, ds date, indicator_value double",
+    )
+    got = forecast.trend_weekday_forecast(daily, horizon_days=3, indicator_series=series).collect()
+    assert len(got) == 3 and {r.last_indicator for r in got} == {55.0}
+    assert [r.horizon for r in sorted(got, key=lambda r: r.ds)] == [1, 2, 3]
