@@ -159,7 +159,7 @@ def fraction_percentiles(long_distance: DataFrame, probabilities=(0.5, 0.9), nam
     """
     keys = ["country", "month"]
     values = (
-        long_distance.select("country", month_start("ds").alias("month"), F.col(FRACTION).alias("x"))
+        region_day_values_for_quantiles(long_distance)
         .groupBy(*keys, "x")
         .agg(F.count(F.lit(1)).alias("c"))
     )
@@ -186,21 +186,40 @@ def fraction_percentiles(long_distance: DataFrame, probabilities=(0.5, 0.9), nam
     )
 
 
-def approx_fraction_quantiles(long_distance: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def region_day_values_for_quantiles(long_distance: DataFrame) -> DataFrame:
+    """The (country, month, fraction) rows that the quantile reports rank."""
+    return long_distance.select("country", month_start("ds").alias("month"), F.col(FRACTION).alias("x"))
+
+
+def approx_fraction_quantiles(long_distance: DataFrame, accuracy: int = 10_000, exact_below: int = 100) -> DataFrame:
     """Approximate median and 90th percentile per (country, month); n is exact.
 
     ``percentile_approx`` keeps a bounded quantile sketch per group, so a
-    hot country costs sketch memory, not its rows; rank error is at most
-    n / ``accuracy``.
+    hot country costs sketch memory, not its rows; its rank error is at most
+    n / ``accuracy``. For groups of fewer than ``exact_below`` rows a rank
+    error of one is already more than 1% of n, so those groups (bounded in
+    size) take the value at the nearest rank to p * (n - 1) instead.
     """
-    return (
-        long_distance.withColumn("month", month_start("ds"))
-        .groupBy("country", "month")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(FRACTION, [0.5, 0.9], accuracy).alias("q"),
-        )
-        .select("country", "month", "n", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90"))
+    keys = ["country", "month"]
+    rows = region_day_values_for_quantiles(long_distance)
+    sketch = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("x", [0.5, 0.9], accuracy).alias("q"),
+    )
+    small = sketch.filter(F.col("n") < exact_below).select(*keys, "n")
+    ranked = rows.join(small, keys, "inner").withColumn(
+        "i", F.row_number().over(Window.partitionBy(*keys).orderBy("x")) - 1
+    )
+    nearest = ranked.groupBy(*keys).agg(
+        F.max(F.when(F.col("i") == F.round(F.lit(0.5) * (F.col("n") - 1)), F.col("x"))).alias("median_exact"),
+        F.max(F.when(F.col("i") == F.round(F.lit(0.9) * (F.col("n") - 1)), F.col("x"))).alias("p90_exact"),
+    )
+    joined = sketch.join(nearest, keys, "left")
+    return joined.select(
+        *keys,
+        "n",
+        F.coalesce("median_exact", F.col("q")[0]).alias("median"),
+        F.coalesce("p90_exact", F.col("q")[1]).alias("p90"),
     )
 
 

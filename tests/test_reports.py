@@ -52,3 +52,32 @@ CASES = [
 def test_report_matches_sql(spark, duck_small, duck_odd, job, sql, scale):
     con = duck_small if scale == "sf0.01" else duck_odd
     assert_matches_sql(job(spark, data_root(scale)), con, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_regions_within_error(spark, scale):
+    root = data_root(scale)
+    exact = {(r.country, r.ds): r.regions for r in jobs.country_daily(spark, root).collect()}
+    approx = {(r.country, r.ds): r.regions_est for r in jobs.approx_regions_daily(spark, root).collect()}
+    assert set(exact) == set(approx)
+    close = [abs(approx[k] - v) <= max(1, 0.05 * v) for k, v in exact.items()]
+    assert sum(close) >= 0.95 * len(close)
+    assert all(approx[k] >= 1 and abs(approx[k] - v) <= 0.15 * v for k, v in exact.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantiles_rank_within_one_percent(spark, scale):
+    root = data_root(scale)
+    values = {}
+    for r in reports.region_day_values_for_quantiles(jobs.long_distance(spark, root)).collect():
+        values.setdefault((r.country, r.month), []).append(r.x)
+    got = jobs.approx_fraction_quantiles(spark, root).collect()
+    assert len(got) == len(values)
+    for r in got:
+        xs = sorted(values[(r.country, r.month)])
+        n = len(xs)
+        assert r.n == n
+        for p, v in ((0.5, r.median), (0.9, r.p90)):
+            ranks = [i for i, x in enumerate(xs) if x == v]
+            # Within 1% of n; when that is under half a rank, the nearest rank.
+            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(0.01 * n, 0.5) + 1e-9
