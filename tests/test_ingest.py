@@ -183,3 +183,49 @@ def test_fetch_resources_retries_and_refuses(spark, scratch_dir):
     missing = got[f"file://{path}.missing"]
     assert missing.content is None and missing.error and missing.attempts == 3
     assert got["ftp://h/x"].attempts == 0 and got["ftp://h/x"].error.startswith("refused")
+
+
+def test_fetch_retries_until_success_with_injected_opener(spark):
+    calls_dir = tempfile.mkdtemp(prefix="calls-", dir="/tmp")
+
+    def flaky(url, timeout):
+        # Fails on the first two calls for each URL, then returns fixed bytes.
+        marker = os.path.join(calls_dir, str(abs(hash(url))))
+        count = len(os.listdir(marker)) if os.path.isdir(marker) else 0
+        os.makedirs(os.path.join(marker, str(count)))
+        if count < 2:
+            raise OSError("temporary failure")
+        return b"payload"
+
+    urls = spark.createDataFrame([("https://example.invalid/a.zip",)], "url string")
+    row = fetch_resources(urls, retries=3, delay_seconds=0.0, opener=flaky).collect()[0]
+    assert bytes(row.content) == b"payload" and row.error is None and row.attempts == 3
+
+
+def test_manifest_names_keep_query_strings(spark):
+    extracted = spark.createDataFrame(
+        [(1, 2, "/a/b.zip"), (1, 3, "/a/b.zip?x=1"), (1, 4, "/a/"), (1, 5, None), (1, 6, "plain.zip")],
+        "page_id long, pos int, href string",
+    )
+    got = {r.pos: (r.file_url, r.file_name) for r in links.build_manifest(extracted, "https://h").collect()}
+    assert got == {
+        2: ("https://h/a/b.zip", "b.zip"),
+        3: ("https://h/a/b.zip?x=1", "b.zip?x=1"),
+        4: ("https://h/a/", ""),
+        5: (None, None),
+        6: ("https://hplain.zip", "plain.zip"),
+    }
+
+
+def test_same_member_name_in_two_archives_is_kept_twice(spark, scratch_dir):
+    body = (
+        "gadm_id,gadm_name,country,polygon_level,home_to_ping_distance_category,distance_category_ping_fraction,ds\n"
+        "A.1_1,a,AAA,2,100+,0.5,2024-01-02\n"
+    ).encode()
+    df = _archives_df(spark, [("one.zip", 1, _zip({"m.csv": body})), ("two.zip", 1, _zip({"m.csv": body}))])
+    lake = tempfile.mkdtemp(prefix="lake-", dir=scratch_dir) + "/lake"
+    rows = ingest.typed_archive_rows(df)
+    ingest.write_lake(rows, lake)
+    ingest.write_lake(rows, lake)
+    got = sorted((r.archive, r.member) for r in ingest.read_lake(spark, lake).collect())
+    assert got == [("one.zip", "m.csv"), ("two.zip", "m.csv")]

@@ -120,3 +120,13 @@ def test_scan_country_codes_hazards(spark, scratch_dir):
         [("Korea, Republic of", "KR", "KOR"), ("Côte d'Ivoire", "CI", "CIV"), ('Say "hi" land', "SH", "SHL"),
          ("Namibia", "NA", "NAM")]
     )
+
+
+def test_append_to_catalog_table_creates_then_appends(spark):
+    lake, codes = _inputs(spark, "sf0.001")
+    result = transform.long_distance(lake, codes)
+    name = f"long_distance_{os.getpid()}"
+    tables.append_table(result, name, partition_by=("ds",), cluster_by=("country",), as_table=True)
+    tables.append_table(result, name, partition_by=("ds",), cluster_by=("country",), as_table=True)
+    assert spark.table(name).count() == 2 * result.count()
+    assert sorted(spark.table(name).columns) == sorted(COLUMNS)

@@ -134,3 +134,18 @@ def test_scan_lake_unites_columns_by_name(spark, scratch_dir):
             ("g1", "n1", "AAA", "2", "100+", 0.5, "2024-01-01", "f1.csv"),
             ("g2", None, None, "1", "0", 0.25, "2024-01-02", "f2.csv"),
         ]
+
+
+def test_scan_lake_rejects_conflicting_types(spark, scratch_dir):
+    import os
+    import tempfile
+
+    from homerange.sources.lake import scan_lake
+
+    base = tempfile.mkdtemp(prefix="lake-types-", dir=scratch_dir)
+    spark.createDataFrame([("g1", 2)], "gadm_id string, polygon_level bigint").write.parquet(os.path.join(base, "a"))
+    spark.createDataFrame([("g2", 2.5)], "gadm_id string, polygon_level double").write.parquet(os.path.join(base, "b"))
+    paths = [os.path.join(base, "a"), os.path.join(base, "b")]
+    for merge in (True, False):
+        with pytest.raises(Exception):
+            scan_lake(spark, paths, merge).collect()
