@@ -223,8 +223,13 @@ def approx_fraction_quantiles(long_distance: DataFrame, accuracy: int = 10_000,
     )
 
 
-def approx_regions_daily(long_distance: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reporting regions per (country, day)."""
+def approx_regions_daily(long_distance: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct reporting regions per (country, day).
+
+    A relative standard deviation of 2% puts 5% at 2.5 and 15% at 7.5
+    standard errors, with a quarter of the sketch memory of 1%; repeated
+    rows never raise the estimate.
+    """
     return long_distance.groupBy("country", "ds").agg(
         F.approx_count_distinct("gadm_id", rsd).alias("regions_est")
     )
