@@ -135,7 +135,7 @@ def _cell(size: float) -> list[Column]:
     return [F.floor(F.col(c) / F.lit(size)).cast("long") for c in FEATURES]
 
 
-def similar_regions(profiles: DataFrame, k: int = 5) -> DataFrame:
+def similar_regions(profiles: DataFrame, k: int = 5, initial_radius: float | None = None) -> DataFrame:
     """For every region, the ``k`` other regions with the nearest profiles (exact).
 
     Regions are placed on a grid of cell size r; a region is compared only
@@ -143,8 +143,9 @@ def similar_regions(profiles: DataFrame, k: int = 5) -> DataFrame:
     region within distance r. A region with at least ``k`` such neighbours
     closer than r has its exact answer; the others are searched again with
     r doubled, until r exceeds the spread of all profiles. The first r is
-    chosen so that a cell holds about ``k`` regions on average. Ties in
-    distance go to the smaller neighbour id.
+    chosen so that a cell holds about ``k`` regions on average, unless
+    ``initial_radius`` is given. Ties in distance go to the smaller
+    neighbour id.
     """
     data = profiles.select("gadm_id", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = data.agg(
@@ -162,7 +163,7 @@ def similar_regions(profiles: DataFrame, k: int = 5) -> DataFrame:
     diameter = math.sqrt(sum(s * s for s in spans))
     widest = max(spans)
     radius = widest * (min(k, n - 1) / n) ** (1.0 / len(FEATURES)) if widest > 0 else 1.0
-    radius = max(radius, 1e-9)
+    radius = max(initial_radius or radius, 1e-9)
     offsets = F.array(
         *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in itertools.product((-1, 0, 1), repeat=4)]
     )
