@@ -149,3 +149,17 @@ def test_scan_lake_rejects_conflicting_types(spark, scratch_dir):
     for merge in (True, False):
         with pytest.raises(Exception):
             scan_lake(spark, paths, merge).collect()
+
+
+def test_command_line_runs_a_job(spark, scratch_dir):
+    import os
+    import tempfile
+
+    from homerange.__main__ import available_jobs, main
+
+    assert {"long_distance", "country_daily", "region_clusters"} <= set(available_jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-", dir=scratch_dir), "country_daily")
+    main(["country_daily", data_root("sf0.001"), out])
+    assert spark.read.parquet(out).count() == jobs.country_daily(spark, data_root("sf0.001")).count()
+    with pytest.raises(Exception):
+        main(["country_daily", data_root("sf0.001"), out])
