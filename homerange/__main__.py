@@ -1,6 +1,6 @@
 """Run one read-only job over a data folder and write its result.
 
-    spark-submit --py-files homerange.zip -m homerange country_daily /data/mobility /reports/country_daily
+    spark-submit --py-files homerange.zip homerange/__main__.py country_daily /data/mobility /reports/country_daily
     python -m homerange long_distance /data/mobility /reports/long_distance --format parquet
 
 The job name is any public function of ``homerange.plans.jobs``; the
