@@ -4,8 +4,8 @@
     python -m homerange long_distance /data/mobility /reports/long_distance --format parquet
 
 The job name is any public function of ``homerange.plans.jobs``; the
-result is written with the given format (Parquet by default), replacing
-the output folder's previous content only when ``--replace`` is given.
+result is written with the given format (Parquet by default) to an output
+folder that must not exist yet.
 """
 
 from __future__ import annotations
@@ -32,14 +32,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_folder")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet")
-    parser.add_argument("--replace", action="store_true", help="overwrite an existing output")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"homerange-{args.job}").getOrCreate()
     result = known[args.job](spark, args.data_folder)
-    result.write.format(args.format).mode("overwrite" if args.replace else "errorifexists").save(args.output)
+    result.write.format(args.format).mode("errorifexists").save(args.output)
 
 
 if __name__ == "__main__":
