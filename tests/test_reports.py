@@ -81,3 +81,30 @@ def test_approx_quantiles_rank_within_one_percent(spark, scale):
             ranks = [i for i, x in enumerate(xs) if x == v]
             # Within 1% of n; when that is under half a rank, the nearest rank.
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(0.01 * n, 0.5) + 1e-9
+
+
+def test_validate_country_codes_flags_each_rule(spark):
+    # Made-up dimension rows: a null name, malformed and repeated codes, and the valid code NA.
+    codes = spark.createDataFrame(
+        [
+            ("Namibia", "NA", "NAM"),
+            (None, "AA", "AAA"),
+            ("Lower", "bb", "bbb"),
+            ("Long", "CCC", "CCCC"),
+            ("Dup one", "DD", "DUP"),
+            ("Dup two", "DD", "DUP"),
+        ],
+        "country_name string, alpha_2_code string, alpha_3_code string",
+    )
+    got = sorted(tuple(r) for r in quality.validate_country_codes(codes).collect())
+    assert got == sorted(
+        [
+            ("null_field", "country_name", 1),
+            ("bad_alpha_3", "bbb", 1),
+            ("bad_alpha_3", "CCCC", 1),
+            ("bad_alpha_2", "bb", 1),
+            ("bad_alpha_2", "CCC", 1),
+            ("duplicate_alpha_3", "DUP", 2),
+            ("duplicate_alpha_2", "DD", 2),
+        ]
+    )
