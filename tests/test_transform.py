@@ -163,3 +163,21 @@ def test_command_line_runs_a_job(spark, scratch_dir):
     assert spark.read.parquet(out).count() == jobs.country_daily(spark, data_root("sf0.001")).count()
     with pytest.raises(Exception):
         main(["country_daily", data_root("sf0.001"), out])
+
+
+def test_release_date_and_last_segment(spark):
+    from homerange.functions.columns import file_last_segment, release_date
+
+    names = spark.createDataFrame(
+        [("movement-distribution-2024-01-08-000.csv",), ("x-2024-02-30-1.csv",), ("no-date.csv",), (None,),
+         ("a/b/c-2024-03-04.zip",)],
+        "n string",
+    )
+    got = [(str(r.d) if r.d else None, r.s) for r in names.select(release_date("n").alias("d"), file_last_segment("n").alias("s")).collect()]
+    assert got == [
+        ("2024-01-08", "movement-distribution-2024-01-08-000.csv"),
+        (None, "x-2024-02-30-1.csv"),
+        (None, "no-date.csv"),
+        (None, None),
+        ("2024-03-04", "c-2024-03-04.zip"),
+    ]
