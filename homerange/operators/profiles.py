@@ -138,74 +138,119 @@ def _cell(size: float) -> list[Column]:
 def similar_regions(profiles: DataFrame, k: int = 5, initial_radius: float | None = None) -> DataFrame:
     """For every region, the ``k`` other regions with the nearest profiles (exact).
 
-    Regions are placed on a grid of cell size r; a region is compared only
-    with regions in its own and the 80 adjacent cells, which contain every
-    region within distance r. A region with at least ``k`` such neighbours
-    closer than r has its exact answer; the others are searched again with
-    r doubled, until r exceeds the spread of all profiles. The first r is
-    chosen so that a cell holds about ``k`` regions on average, unless
-    ``initial_radius`` is given. Ties in distance go to the smaller
-    neighbour id.
+    Regions with identical profiles form a group. A region's nearest
+    others start with the rest of its group at distance 0, taken from the
+    group's ``k + 1`` smallest ids (a row-number limit that Spark applies
+    on each map task first), so a large group of copies never compares its
+    members pairwise. Only groups with at most ``k`` members need regions
+    from other groups; for those, distinct profiles are placed on a grid of
+    cell size r and compared only with the own and 80 adjacent cells,
+    which hold every profile within distance r. A group whose nearby groups
+    hold at least ``k`` regions closer than r is answered exactly; the rest
+    are searched again with r doubled until r exceeds the spread of all
+    profiles. The first r is chosen so that a cell holds about ``k``
+    profiles on average, unless ``initial_radius`` is given. Ties in
+    distance go to the smaller neighbour id.
     """
     data = profiles.select("gadm_id", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = data.agg(
-        F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in FEATURES],
-        *[F.max(c).alias(f"hi_{c}") for c in FEATURES]
+    groups = (
+        data.groupBy(*FEATURES)
+        .agg(F.min("gadm_id").alias("gid"), F.count(F.lit(1)).alias("size"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    by_profile = Window.partitionBy(*FEATURES).orderBy("gadm_id")
+    heads = (
+        data.withColumn("head_rank", F.row_number().over(by_profile))
+        .filter(F.col("head_rank") <= k + 1)
+        .join(groups.select(*FEATURES, "gid"), list(FEATURES))
+        .select("gid", F.col("gadm_id").alias("neighbor_id"))
+    )
+    members = data.join(groups, list(FEATURES)).select("gadm_id", "gid", "size")
+    same = (
+        members.select("gadm_id", "gid")
+        .join(heads, "gid")
+        .filter(F.col("neighbor_id") != F.col("gadm_id"))
+        .select("gadm_id", "neighbor_id", F.lit(0.0).alias("distance"))
+    )
+    outside = _nearest_other_groups(groups, heads, k, initial_radius)
+    if outside is not None:
+        small = members.filter(F.col("size") <= k).select("gadm_id", "gid")
+        same = same.unionByName(small.join(outside, "gid").select("gadm_id", "neighbor_id", "distance"))
+    nearest = Window.partitionBy("gadm_id").orderBy("distance", "neighbor_id")
+    ranked = same.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
+    return ranked.select("gadm_id", F.col("rank").cast("int"), "neighbor_id", "distance")
+
+
+def _nearest_other_groups(
+    groups: DataFrame, heads: DataFrame, k: int, initial_radius: float | None
+) -> DataFrame | None:
+    """For each group of at most ``k`` members, its ``k`` nearest regions of other groups.
+
+    Returns (gid, neighbor_id, distance) rows, or None when no group needs
+    regions from outside or there is no other group.
+    """
+    bounds = groups.agg(
+        F.count(F.lit(1)).alias("g"),
+        F.sum((F.col("size") <= k).cast("long")).alias("small"),
+        *[F.min(c).alias(f"lo_{c}") for c in FEATURES],
+        *[F.max(c).alias(f"hi_{c}") for c in FEATURES],
     ).first()
-    n = bounds["n"]
-    empty = data.select(
-        "gadm_id", F.lit(0).alias("rank"), F.col("gadm_id").alias("neighbor_id"), F.lit(0.0).alias("distance")
-    ).limit(0)
-    if n < 2:
-        data.unpersist()
-        return empty
+    g = bounds["g"]
+    if g < 2 or not bounds["small"]:
+        return None
     spans = [float(bounds[f"hi_{c}"] - bounds[f"lo_{c}"]) for c in FEATURES]
     diameter = math.sqrt(sum(s * s for s in spans))
-    widest = max(spans)
-    radius = widest * (min(k, n - 1) / n) ** (1.0 / len(FEATURES)) if widest > 0 else 1.0
+    radius = max(spans) * (min(k, g - 1) / g) ** (1.0 / len(FEATURES))
     radius = max(initial_radius or radius, 1e-9)
     offsets = F.array(
         *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in itertools.product((-1, 0, 1), repeat=4)]
     )
 
-    # Each round's pending regions depend on every earlier round; with a
+    # Each round's pending groups depend on every earlier round; with a
     # shared checkpoint folder configured the chain is cut every round.
-    can_checkpoint = bool(data.sparkSession.sparkContext.getCheckpointDir())
-    pending = data
+    can_checkpoint = bool(groups.sparkSession.sparkContext.getCheckpointDir())
+    pending = groups.filter(F.col("size") <= k).select("gid", *FEATURES, (F.lit(k + 1) - F.col("size")).alias("need"))
     found: list[DataFrame] = []
     while True:
         sure = radius * (1 - 1e-9)
         last_round = sure > diameter
-        points = data.select(
-            F.col("gadm_id").alias("neighbor_id"),
+        points = groups.select(
+            F.col("gid").alias("other"),
+            F.col("size").alias("other_size"),
             *[F.col(c).alias(f"n_{c}") for c in FEATURES],
             *[e.alias(f"g{i}") for i, e in enumerate(_cell(radius))],
         )
-        queries = pending.select("gadm_id", *FEATURES, *[e.alias(f"q{i}") for i, e in enumerate(_cell(radius))])
+        queries = pending.select("gid", "need", *FEATURES, *[e.alias(f"q{i}") for i, e in enumerate(_cell(radius))])
         queries = queries.select("*", F.explode(offsets).alias("o")).select(
-            "gadm_id", *FEATURES, *[(F.col(f"q{i}") + F.col(f"o.o{i}")).alias(f"g{i}") for i in range(4)]
+            "gid", "need", *FEATURES, *[(F.col(f"q{i}") + F.col(f"o.o{i}")).alias(f"g{i}") for i in range(4)]
         )
-        pairs = queries.join(points, [f"g{i}" for i in range(4)]).filter(F.col("neighbor_id") != F.col("gadm_id"))
+        pairs = queries.join(points, [f"g{i}" for i in range(4)]).filter(F.col("other") != F.col("gid"))
         distance = F.sqrt(
             sum(((F.col(c) - F.col(f"n_{c}")) * (F.col(c) - F.col(f"n_{c}")) for c in FEATURES), F.lit(0.0))
         )
-        close = pairs.select("gadm_id", "neighbor_id", distance.alias("distance")).filter(F.col("distance") <= sure)
-        w = Window.partitionBy("gadm_id").orderBy("distance", "neighbor_id")
-        ranked = close.withColumn("rank", F.row_number().over(w)).withColumn(
-            "within", F.count(F.lit(1)).over(Window.partitionBy("gadm_id"))
+        close = pairs.select("gid", "need", "other", "other_size", distance.alias("distance")).filter(
+            F.col("distance") <= sure
+        )
+        # Regions at or below each candidate's distance, ties included.
+        upto = Window.partitionBy("gid").orderBy("distance").rangeBetween(Window.unboundedPreceding, 0)
+        close = close.withColumn("covered", F.sum("other_size").over(upto)).withColumn(
+            "within", F.sum("other_size").over(Window.partitionBy("gid"))
         )
-        done_ids = (
-            ranked.filter((F.col("within") >= k) | F.lit(last_round)).select("gadm_id").distinct()
-            if not last_round
-            else pending.select("gadm_id")
+        done = close.filter((F.col("within") >= F.col("need")) | F.lit(last_round))
+        # The nearest groups that together hold enough regions, and any tied with the last of them.
+        enough = F.min(F.when(F.col("covered") >= F.col("need"), F.col("distance"))).over(Window.partitionBy("gid"))
+        kept = done.withColumn("cutoff", enough).filter(F.col("cutoff").isNull() | (F.col("distance") <= F.col("cutoff")))
+        candidates = kept.select("gid", "other", "distance").join(
+            heads.withColumnRenamed("gid", "other"), "other"
         )
+        nearest = Window.partitionBy("gid").orderBy("distance", "neighbor_id")
         found.append(
-            ranked.filter(F.col("rank") <= k).join(done_ids, "gadm_id", "left_semi")
-            .select("gadm_id", F.col("rank").cast("int"), "neighbor_id", "distance")
+            candidates.withColumn("r", F.row_number().over(nearest)).filter(F.col("r") <= k)
+            .select("gid", "neighbor_id", "distance")
         )
         if last_round:
             break
-        pending = pending.join(done_ids, "gadm_id", "left_anti")
+        pending = pending.join(done.select("gid").distinct(), "gid", "left_anti")
         if can_checkpoint:
             pending = pending.checkpoint()
         if pending.isEmpty():

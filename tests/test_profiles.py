@@ -123,3 +123,24 @@ def test_forecast_carries_latest_indicator_up_to_last_day(spark):
     got = forecast.trend_weekday_forecast(daily, horizon_days=3, indicator_series=series).collect()
     assert len(got) == 3 and {r.last_indicator for r in got} == {55.0}
     assert [r.horizon for r in sorted(got, key=lambda r: r.ds)] == [1, 2, 3]
+
+
+def test_similar_regions_with_a_large_group_of_copies(spark):
+    # Made-up profiles: 30 identical copies, a pair of copies and scattered singletons.
+    pts = [(f"copy{i:02d}", 0.4, 0.3, 0.2, 0.1) for i in range(30)]
+    pts += [("pairA", 0.41, 0.3, 0.2, 0.1), ("pairB", 0.41, 0.3, 0.2, 0.1)]
+    pts += [(f"s{i}", 0.1 + 0.05 * i, 0.5 - 0.03 * i, 0.2, 0.2) for i in range(6)]
+    df = spark.createDataFrame(pts, "gadm_id string, band_0 double, band_0_10 double, band_10_100 double, band_100_plus double")
+    x = np.array([p[1:] for p in pts])
+    for k in (3, 5):
+        got = {}
+        for r in profiles.similar_regions(df, k=k).collect():
+            got.setdefault(r.gadm_id, []).append((r.rank, r.neighbor_id, r.distance))
+        assert set(got) == {p[0] for p in pts}
+        for i, p in enumerate(pts):
+            d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+            best = sorted((d[j], pts[j][0]) for j in range(len(pts)) if j != i)[:k]
+            rows = sorted(got[p[0]])
+            assert [r[0] for r in rows] == list(range(1, k + 1))
+            assert [r[1] for r in rows] == [n for _, n in best], p[0]
+            assert all(math.isclose(r[2], b, abs_tol=1e-12) for r, (b, _) in zip(rows, best))
