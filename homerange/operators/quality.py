@@ -29,13 +29,15 @@ _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 def duplicate_keys_report(conformed: DataFrame) -> DataFrame:
     """Region-day-band keys with more than one row; one distinct fraction means exact repeats.
 
-    The key is nearly unique, so map-side combining saves little: rows are
-    spread by the key once, and the count and both distinct counts then run
-    within each partition without a second shuffle.
+    Rows are first counted per (key, fraction, file); partial aggregation
+    collapses repeated rows on each map task, so even a key whose copies
+    hold a large share of the lake arrives at its reducer as a few counted
+    rows. The distinct counts then run on those.
     """
     keys = ["gadm_id", "ds", BAND]
-    grouped = conformed.repartition(*keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
+    counted = conformed.groupBy(*keys, FRACTION, "file_name").agg(F.count(F.lit(1)).alias("n"))
+    grouped = counted.groupBy(*keys).agg(
+        F.sum("n").alias("rows"),
         F.countDistinct(FRACTION).alias("distinct_fractions"),
         F.countDistinct("file_name").alias("files"),
     )
@@ -60,12 +62,12 @@ def unmatched_countries(movement: DataFrame, codes: DataFrame) -> DataFrame:
 def band_sum_check(conformed: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Region-days of a release whose band set is incomplete or whose fractions do not sum to one.
 
-    Rows are spread by (file, region, day) once; removing exact repeats and
-    the per-group sums then run on that same partitioning without a second
-    shuffle.
+    Exact repeats are removed first with an aggregation over all columns,
+    whose map-side step collapses copies before anything is shuffled; the
+    per-(file, region, day) sums then run on the distinct rows.
     """
     keys = ["file_name", "gadm_id", "ds"]
-    rows = conformed.filter(F.col(BAND).isin(*BANDS)).repartition(*keys).dropDuplicates()
+    rows = conformed.filter(F.col(BAND).isin(*BANDS)).dropDuplicates()
     grouped = rows.groupBy(*keys).agg(
         F.countDistinct(BAND).cast("int").alias("bands"),
         F.sum(FRACTION).alias("fraction_sum"),

@@ -25,15 +25,17 @@ def cluster_layout(df: DataFrame, by: Sequence[str] = ("ds",), cluster_by: Seque
     """Range-partition rows on (partition columns, clustering columns) and sort each task.
 
     Range bounds come from a sample, so a large day is split over several
-    tasks by country (and further by the remaining sort keys) instead of
-    landing in one task, and every file a task writes is ordered by the
-    clustering columns. The writer's own ordering requirement on the
-    partition columns is already met, so Spark adds no sort that could
-    undo the order.
+    tasks by country, then by region, then by a per-row id, so that even
+    identical rows making up a large share of a day are spread over tasks.
+    Every file a task writes is ordered by the clustering columns. The
+    writer's own ordering requirement on the partition columns is already
+    met, so Spark adds no sort that could undo the order.
     """
     keys = [*by, *cluster_by]
     extra = [c for c in ("gadm_id",) if c in df.columns and c not in keys]
-    return df.repartitionByRange(*keys, *extra).sortWithinPartitions(*keys, *extra)
+    spread = df.withColumn("_row", F.monotonically_increasing_id())
+    laid_out = spread.repartitionByRange(*keys, *extra, "_row").sortWithinPartitions(*keys, *extra, "_row")
+    return laid_out.drop("_row")
 
 
 def append_table(
