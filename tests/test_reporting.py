@@ -130,3 +130,33 @@ def test_append_to_catalog_table_creates_then_appends(spark):
     tables.append_table(result, name, partition_by=("ds",), cluster_by=("country",), as_table=True)
     assert spark.table(name).count() == 2 * result.count()
     assert sorted(spark.table(name).columns) == sorted(COLUMNS)
+
+
+def test_identical_rows_of_one_day_spread_over_files(spark, scratch_dir):
+    # Made-up rows: one day where a single repeated row dominates, plus a few other countries.
+    row = ("g1", "n", "BBB", 2, "100+", 0.5, "2024-01-05", "B", "BB", "BBB")
+    rows = [row] * 4000 + [("g2", "n", c, 2, "100+", 0.25, "2024-01-05", c, c[:2], c) for c in ("AAA", "CCC")] * 50
+    df = spark.createDataFrame(
+        rows,
+        "gadm_id string, gadm_name string, country string, polygon_level int, home_to_ping_distance_category string, "
+        "distance_category_ping_fraction double, ds string, country_name string, alpha_2_code string, alpha_3_code string",
+    ).withColumn("ds", F.col("ds").cast("date")).repartition(8)
+    target = _fresh(scratch_dir, "spread")
+    # At this tiny size adaptive execution would merge the ranges back into one task; at real
+    # volumes the partitions are large enough to stay apart.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        tables.write_clustered(df, target)
+    finally:
+        spark.conf.set(key, before)
+    files = glob.glob(f"{target}/ds=2024-01-05/*.parquet")
+    total, holding_copies = 0, 0
+    for path in files:
+        countries = pq.read_table(path, columns=["country"]).column("country").to_pylist()
+        assert countries == sorted(countries)
+        total += len(countries)
+        holding_copies += "BBB" in countries
+    assert total == len(rows)
+    assert holding_copies > 1
