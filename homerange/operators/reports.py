@@ -295,6 +295,47 @@ def country_weekly(long_distance: DataFrame) -> DataFrame:
     )
 
 
+def country_band_shift(
+    conformed: DataFrame,
+    codes: DataFrame,
+    baseline_start: str = "2024-01-01",
+    baseline_end: str = "2024-01-14",
+) -> DataFrame:
+    """Per (country, month, band): the month's mean fraction against the country's baseline days.
+
+    Rows are conformed lake rows of the four bands with a non-negative
+    fraction and a known country. One aggregation per (country, month,
+    band) also sums the rows that fall on baseline days; a window over
+    (country, band) then adds those sums up, so the baseline needs no
+    second pass or join. ``shift`` is month mean minus baseline mean, null
+    when the country has no baseline rows for the band.
+    """
+    known = broadcast_if_small(codes.select(F.col("alpha_3_code").alias("country")).distinct())
+    rows = conformed.filter(F.col(BAND).isin(*BANDS) & (F.col(FRACTION) >= 0)).join(known, "country", "left_semi")
+    start, end = F.lit(baseline_start).cast("date"), F.lit(baseline_end).cast("date")
+    in_base = (F.col("ds") >= start) & (F.col("ds") <= end)
+    monthly = rows.groupBy("country", month_start("ds").alias("month"), F.col(BAND).alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(FRACTION).alias("mean_fraction"),
+        F.sum(F.when(in_base, F.col(FRACTION))).alias("base_sum"),
+        F.count(F.when(in_base, F.lit(1))).alias("base_rows"),
+    )
+    per_band = Window.partitionBy("country", "band")
+    baseline = F.sum("base_sum").over(per_band) / F.sum("base_rows").over(per_band)
+    with_base = monthly.withColumn(
+        "baseline_fraction", F.when(F.sum("base_rows").over(per_band) > 0, baseline)
+    )
+    return with_base.select(
+        "country",
+        "month",
+        "band",
+        "rows",
+        "mean_fraction",
+        "baseline_fraction",
+        (F.col("mean_fraction") - F.col("baseline_fraction")).alias("shift"),
+    )
+
+
 def top_regions_monthly(long_distance: DataFrame, k: int = 5) -> DataFrame:
     """Per (country, month): the ``k`` regions with the highest mean long-band fraction.
 
@@ -469,3 +510,17 @@ COUNTRY_WEEKLY_SQL = _with_long_distance(
     "count(DISTINCT ds) AS days, count(DISTINCT gadm_id) AS regions, "
     "avg(distance_category_ping_fraction) AS mean_fraction FROM ld GROUP BY 1, 3"
 )
+
+COUNTRY_BAND_SHIFT_SQL = _with_conformed(
+    "SELECT m.country, m.month, m.band, m.rows, m.mean_fraction, b.baseline_fraction, "
+    "m.mean_fraction - b.baseline_fraction AS shift FROM (SELECT country, CAST(date_trunc('month', ds) AS DATE) "
+    "AS month, home_to_ping_distance_category AS band, count(*) AS rows, avg(distance_category_ping_fraction) "
+    "AS mean_fraction FROM cf WHERE home_to_ping_distance_category IN ('0', '(0, 10)', '[10, 100)', '100+') "
+    "AND distance_category_ping_fraction >= 0 AND NOT isnan(distance_category_ping_fraction) AND country IN (SELECT alpha_3_code FROM country_codes) "
+    "GROUP BY 1, 2, 3) m LEFT JOIN (SELECT country, home_to_ping_distance_category AS band, "
+    "avg(distance_category_ping_fraction) AS baseline_fraction FROM cf "
+    "WHERE home_to_ping_distance_category IN ('0', '(0, 10)', '[10, 100)', '100+') "
+    "AND distance_category_ping_fraction >= 0 AND NOT isnan(distance_category_ping_fraction) AND country IN (SELECT alpha_3_code FROM country_codes) "
+    "AND ds BETWEEN DATE '2024-01-01' AND DATE '2024-01-14' GROUP BY 1, 2) b "
+    "ON b.country = m.country AND b.band = m.band"
+)

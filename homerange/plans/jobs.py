@@ -341,3 +341,8 @@ def country_weekly(spark: SparkSession, root: str) -> DataFrame:
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     """Region-day-band values that a later release changed, with the size of the change."""
     return quality.restatement_changes(_conformed(spark, root))
+
+
+def country_band_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, month and band, the shift of the mean fraction from the early-January baseline."""
+    return reports.country_band_shift(_conformed(spark, root), _codes(spark, root))

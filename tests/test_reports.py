@@ -44,6 +44,7 @@ CASES = [
     (jobs.validate_country_codes, quality.VALIDATE_COUNTRY_CODES_SQL),
     (jobs.country_weekly, reports.COUNTRY_WEEKLY_SQL),
     (jobs.restatement_changes, quality.RESTATEMENT_CHANGES_SQL),
+    (jobs.country_band_shift, reports.COUNTRY_BAND_SHIFT_SQL),
 ]
 
 
