@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from homerange.llm import decontaminate, line_quality, near_duplicates as near_duplicate
+from homerange.llm import decontaminate, line_quality, packing, personal_data
+from homerange.llm import near_duplicates as near_duplicate
+from homerange.llm.spans import listing
 from homerange.sources.tables import read_table
 
 
@@ -33,3 +35,26 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets are at least 85 % alike."""
     return near_duplicate.near_duplicate_groups(read_table(spark, root, "documents"), size=3, percent=85)
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1,024 tokens."""
+    return packing_layout(read_table(spark, root, "documents"))
+
+
+def packing_layout(documents: DataFrame) -> DataFrame:
+    """The packed pieces, with a checksum in place of their ids."""
+    pieces = packing.cut_documents(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packed = packing.pack_pieces(pieces, packing.group_count(documents))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = personal_data.with_personal_spans(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listing(F.col("exact_spans")), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
