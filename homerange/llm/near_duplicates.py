@@ -8,9 +8,11 @@ candidates; their full sets decide.
 Large groups of copies never turn into all their pairs:
 
 1. documents with equal sets form one class and go on as one representative;
-2. each representative is first compared with the smallest id that shares a band with it;
-3. bands that still hold several components are finished exactly: all members outside of the band's
-   largest component are compared with the members of other components.
+2. shingles that no other candidate holds can't be shared. Their number bounds a document's similarity to
+   any other, which rules out heavily edited copies before they meet;
+3. each representative is first compared with the least edited document that shares a band with it;
+4. bands that still hold several components are finished exactly: all members outside of the band's
+   largest component are compared with the members of other components, as far as the bound allows.
 
 Defined cases: a text with fewer words than a shingle is one shingle; null and blank texts are empty
 sets, linked with nothing; repeated rows are copies; other columns pass through untouched.
@@ -112,11 +114,25 @@ def _sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return wanted.mapInPandas(cut, "doc_id long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _shareable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members that can reach the similarity, with `common`: how many of their shingles another member holds."""
+    owners = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = owners.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").groupBy("doc_id")
+    joined = members.join(alone.agg(F.count("*").alias("alone")), "doc_id", "left")
+    common = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    return joined.select("doc_id", "n_shingles", "band", common.alias("common")).where(100 * common >= percent * F.col("n_shingles"))
+
+
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """One pair for each member: with the least edited document of its bands."""
+    quality = F.struct((F.col("common") / F.col("n_shingles")).alias("share"), (-F.col("doc_id")).alias("order"))
+    leaders = members.groupBy("band").agg(F.max(quality).alias("leader"))
+    best = members.join(leaders, "band").groupBy("doc_id").agg((-F.max("leader")["order"]).alias("leader"))
+    return best.where("leader <> doc_id").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose full sets reach the similarity."""
-    pairs = stored(pairs)
-    ids = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-    sets = stored(_sets(documents, ids, size))
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
@@ -135,13 +151,11 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     largest = counts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
     unsettled = stored(members.join(largest.where("parts > 1"), "band"))
     outside = unsettled.where("component <> largest")
+    shared, sizes = F.least("x.common", "y.common"), F.col("x.n_shingles") + F.col("y.n_shingles")
     return (
         outside.alias("x")
         .join(unsettled.alias("y"), "band")
-        .where(
-            (F.col("x.component") != F.col("y.component"))
-            & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-        )
+        .where((F.col("x.component") != F.col("y.component")) & (100 * shared >= percent * (sizes - shared)))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
@@ -157,11 +171,12 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     classes = stored(signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("representative")))
     single = signed.join(classes, (signed.digest == classes.digest) & (signed.doc_id == classes.representative), "left_semi")
     banded = single.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    first = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stored(banded.join(first, "band").drop("n"))
-    nearest = members.groupBy("doc_id").agg(F.min("first").alias("first")).where("first < doc_id")
-    links = stored(_confirmed(nearest.select(F.col("first").alias("a"), F.col("doc_id").alias("b")), documents, size, percent))
-    rest = _confirmed(_open_pairs(_labelled(members, links), percent), documents, size, percent)
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = stored(banded.join(shared, "band"))
+    sets = stored(_sets(documents, stored(members.select("doc_id").distinct()), size))
+    members = stored(_shareable(members, sets, percent))
+    links = stored(_confirmed(_first_pairs(members), sets, percent))
+    rest = _confirmed(_open_pairs(_labelled(members, links), percent), sets, percent)
     components = connected_components(links.union(rest)).withColumnRenamed("node", "representative")
     joined = signed.join(classes, "digest", "left").join(components, "representative", "left")
     component = F.coalesce("component", "representative", "doc_id")
