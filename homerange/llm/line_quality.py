@@ -4,7 +4,8 @@ A line that many different documents of a host share is page furniture (menus, n
 are normalised (lower case, outer spaces cut, digits as 0) and hashed; a line is dropped when the
 number of distinct documents that hold it exceeds the host's limit, and a document is rejected
 when most of its words lie in dropped lines. Copies of one document say nothing about furniture, so
-documents of a host with the same longest line count once.
+documents of a host count once if their lines have the same smallest hash, which nearly all exact and near
+copies do.
 
 Defined cases: null or blank text has no words and fails the base rules; a null host is the host "";
 each row is judged by itself, so repeated rows get equal verdicts; other columns pass through.
@@ -40,10 +41,8 @@ def frequent_lines(
     host's list is at most 1/`max_share` times as long as its average document.
     """
     lines = documents.select(_host(host).alias("host"), _normalised_lines(F.col("text")).alias("lines"))
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), F.xxhash64(line).alias("hash"))))
-    per_document = lines.select(
-        "host", longest["hash"].alias("body"), F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x))).alias("all")
-    )
+    hashes = lines.select("host", F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("all"))
+    per_document = hashes.select("host", F.array_min("all").alias("body"), "all")
     bodies = per_document.select("host", "body", F.explode("all").alias("line")).distinct()
     counted = bodies.groupBy("host", "line").agg(F.count("*").alias("n"))
     sizes = bodies.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("total"))
@@ -105,6 +104,8 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    # Generated rows keep later filters above the counts; pushed below, a filter would repeat all the work in itself.
+    counts = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", F.expr(COVERED_WORDS).alias("n_repeat_words"))
     return (
         documents.select(
             F.struct(*(documents[f"`{name}`"] for name in documents.columns)).alias("document"),
@@ -121,7 +122,7 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
             "n_dup_lines",
             F.expr(REPEATED_WINDOWS).alias("repeated"),
         )
-        .select("document", "n_words", "word_chars", "n_symbols", "n_dup_lines", F.expr(COVERED_WORDS).alias("n_repeat_words"))
+        .select("document", F.inline(F.array(counts)))
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from homerange.llm import decontaminate, line_quality, packing, personal_data
+from homerange.llm import decontaminate, line_quality, packing, personal_data, secret_scan, word_pieces
 from homerange.llm import near_duplicates as near_duplicate
 from homerange.llm.spans import listing
 from homerange.sources.tables import read_table
@@ -58,3 +58,19 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listing(F.col("exact_spans")), 256).alias("base_sha256"),
         listing(F.col("spans")).alias("spans"),
     )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of secrets in every document."""
+    found = secret_scan.with_secret_spans(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "document.doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listing(F.col("exact_spans")), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many words and greedy word pieces every document has."""
+    return word_pieces.count_pieces(read_table(spark, root, "documents")).select("doc_id", "n_words", "n_pieces")
