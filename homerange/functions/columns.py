@@ -14,8 +14,8 @@ BANDS = ("0", "(0, 10)", "[10, 100)", "100+")
 LONG_BAND = "100+"
 
 # A plain decimal or scientific number, optionally signed.
-_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INT_LOW = -2147483649.0
 _INT_HIGH = 2147483648.0
 
@@ -32,7 +32,7 @@ def polygon_level_int(c: Column | str) -> Column:
     int range give null, so '2', '2.0', '2.9' and ' 2' all give 2.
     """
     text = F.trim(_col(c))
-    number = F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("double"))
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     in_range = (number > F.lit(_INT_LOW)) & (number < F.lit(_INT_HIGH))
     return F.when(in_range, number.cast("int"))
 
@@ -73,12 +73,22 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def spread_beyond_rounding(low: Column, high: Column) -> Column:
+    """True when two extremes of a series differ by more than the rounding error of its values."""
+    return (high - low) > F.lit(1e-12) * F.greatest(F.abs(low), F.abs(high))
+
+
+def varies(c: Column | str) -> Column:
+    """Aggregate: true when the values of a group are not all the same number, rounding aside."""
+    return spread_beyond_rounding(F.min(_col(c)), F.max(_col(c)))
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Sample Pearson correlation; null for fewer than two pairs or a constant side."""
     x, y = _col(x), _col(y)
-    return F.try_divide(
-        F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)
-    )
+    paired = x.isNotNull() & y.isNotNull()
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(varies(F.when(paired, x)) & varies(F.when(paired, y)), r)
 
 
 def file_last_segment(c: Column | str) -> Column:

@@ -76,7 +76,7 @@ def trend_weekday_forecast(
         F.col("horizon").cast("int").alias("horizon"),
         F.greatest(point, F.lit(0.0)).alias("forecast"),
         F.greatest(point - margin, F.lit(0.0)).alias("lower"),
-        (point + margin).alias("upper"),
+        F.greatest(point + margin, F.lit(0.0)).alias("upper"),
         "history_days",
         "last_indicator",
     )

@@ -22,8 +22,8 @@ from homerange.operators.transform import (
     typed_with_reason,
 )
 
-_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def duplicate_keys_report(conformed: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def schema_drift_report(movement: DataFrame) -> DataFrame:
         F.sum(blank.cast("long")).alias("blanks"),
         F.min(F.when(~blank, text.rlike(_INTEGER_PATTERN))).alias("all_integer"),
         F.min(F.when(~blank, text.rlike(_NUMBER_PATTERN))).alias("all_numeric"),
-        F.count(F.when(number.isNotNull() & (number != F.floor(number)), F.lit(1))).alias("non_integer"),
+        F.count(F.when(number.isNotNull() & (number % 1 != 0), F.lit(1))).alias("non_integer"),
     )
     inferred = (
         F.when(F.coalesce("all_integer", F.lit(True)) & (F.col("blanks") == 0), F.lit("integer"))
@@ -267,7 +267,7 @@ def validate_country_codes(codes: DataFrame) -> DataFrame:
     )
 
     def malformed(column: str, size: int, rule: str) -> DataFrame:
-        bad = codes.filter(F.col(column).isNotNull() & ~F.col(column).rlike(f"^[A-Z]{{{size}}}$"))
+        bad = codes.filter(F.col(column).isNotNull() & ~F.col(column).rlike(f"^[A-Z]{{{size}}}\\z"))
         return bad.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(rule).alias("rule"), "value", "rows"
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homerange.functions.columns import BANDS, month_start, pearson, positive_fraction, strict_date, usable_fraction
+from homerange.functions.columns import BANDS, month_start, pearson, positive_fraction, strict_date, usable_fraction, varies
 from homerange.operators.joins import broadcast_if_small
 from homerange.operators.transform import BAND, CONFORMED_LAKE_SQL, FRACTION, LONG_DISTANCE_SQL
 
@@ -59,9 +59,9 @@ def distance_distribution(movement: DataFrame, band_distances: DataFrame) -> Dat
     """
     bands = broadcast_if_small(band_distances.select(F.col("category").alias(BAND)).distinct())
     rows = _valid_days(movement.select("gadm_id", "ds", BAND, FRACTION)).join(bands, BAND, "left_semi")
-    rows = rows.filter(usable_fraction(FRACTION))
+    usable = usable_fraction(FRACTION)
     return rows.groupBy("gadm_id", "ds").agg(
-        *[F.avg(F.when(F.col(BAND) == band, F.col(FRACTION))).alias(name) for band, name in BAND_COLUMNS.items()]
+        *[F.avg(F.when((F.col(BAND) == band) & usable, F.col(FRACTION))).alias(name) for band, name in BAND_COLUMNS.items()]
     )
 
 
@@ -271,12 +271,12 @@ def indicator_regression(daily: DataFrame, indicator_series: DataFrame) -> DataF
     )
     fitted = pairs.groupBy("country").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.var_samp("x").alias("var_x"),
+        varies("x").alias("x_varies"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
         pearson("x", "y").alias("r"),
     )
-    fitted = fitted.filter((F.col("pairs") >= 3) & (F.col("var_x") > 0))
+    fitted = fitted.filter((F.col("pairs") >= 3) & F.col("x_varies"))
     return fitted.select("country", "pairs", "slope", "intercept", (F.col("r") * F.col("r")).alias("r2"))
 
 
@@ -414,15 +414,14 @@ _VALID_DAYS_SQL = (
 
 DISTANCE_DISTRIBUTION_SQL = (
     "SELECT gadm_id, ds, "
-    "avg(CASE WHEN home_to_ping_distance_category = '0' THEN distance_category_ping_fraction END) AS band_0, "
-    "avg(CASE WHEN home_to_ping_distance_category = '(0, 10)' THEN distance_category_ping_fraction END) AS band_0_10, "
-    "avg(CASE WHEN home_to_ping_distance_category = '[10, 100)' THEN distance_category_ping_fraction END) "
+    "avg(CASE WHEN home_to_ping_distance_category = '0' AND NOT isnan(distance_category_ping_fraction) THEN distance_category_ping_fraction END) AS band_0, "
+    "avg(CASE WHEN home_to_ping_distance_category = '(0, 10)' AND NOT isnan(distance_category_ping_fraction) THEN distance_category_ping_fraction END) AS band_0_10, "
+    "avg(CASE WHEN home_to_ping_distance_category = '[10, 100)' AND NOT isnan(distance_category_ping_fraction) THEN distance_category_ping_fraction END) "
     "AS band_10_100, "
-    "avg(CASE WHEN home_to_ping_distance_category = '100+' THEN distance_category_ping_fraction END) "
+    "avg(CASE WHEN home_to_ping_distance_category = '100+' AND NOT isnan(distance_category_ping_fraction) THEN distance_category_ping_fraction END) "
     "AS band_100_plus "
     "FROM (" + _VALID_DAYS_SQL + ") v "
     "WHERE home_to_ping_distance_category IN (SELECT category FROM band_distances) "
-    "AND distance_category_ping_fraction IS NOT NULL AND NOT isnan(distance_category_ping_fraction) "
     "GROUP BY gadm_id, ds"
 )
 

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from homerange.functions.columns import spread_beyond_rounding
 from homerange.operators.transform import FRACTION, LONG_DISTANCE_SQL
 
 
@@ -88,9 +89,10 @@ def anomalies(values: DataFrame, history_days: int = 28, min_history: int = 14,
         F.avg("value").over(frame).alias("history_mean"),
         F.count("value").over(frame).cast("int").alias("history_days"),
         F.stddev_samp("value").over(frame).alias("history_sd"),
+        spread_beyond_rounding(F.min("value").over(frame), F.max("value").over(frame)).alias("history_varies"),
     )
     z = F.when(
-        (F.col("history_days") >= min_history) & (F.col("history_sd") > 0),
+        (F.col("history_days") >= min_history) & F.col("history_varies"),
         (F.col("value") - F.col("history_mean")) / F.col("history_sd"),
     )
     flagged = scored.withColumn("z", z).filter(F.abs(F.col("z")) >= threshold)

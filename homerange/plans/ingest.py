@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homerange.functions.columns import NUMBER_PATTERN
 from homerange.operators.links import RELEASE_HOST, build_manifest, new_files, skip_leading_links
 from homerange.operators.transform import BAND, FRACTION, typed_with_reason
 from homerange.sinks.tables import append_ledger, read_table_or_empty, replace_partitions
@@ -60,7 +61,9 @@ def type_records(records: DataFrame) -> DataFrame:
     rules. The original texts stay available for the quarantine.
     """
     texts = records.withColumnRenamed("file_name", "archive").withColumn("fraction_text", F.col(FRACTION))
-    return typed_with_reason(texts.withColumn(FRACTION, F.col(FRACTION).try_cast("double")))
+    text = F.trim(FRACTION)
+    number = F.when(text.rlike(NUMBER_PATTERN) | (F.lower(text) == "nan"), text.try_cast("double"))
+    return typed_with_reason(texts.withColumn(FRACTION, number))
 
 
 def accepted_records(typed: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def load_archives(spark: SparkSession, archives: DataFrame, paths: LakePaths) ->
 
     if paths.ledger is not None:
         failed = staged.filter(F.col("error").isNotNull()).select("file_name").distinct()
-        done = staged.select("file_name").distinct().join(failed, "file_name", "left_anti")
+        done = archives.select("file_name").distinct().join(failed, "file_name", "left_anti")
         append_ledger(done, paths.ledger)
 
     loaded = staged.select(F.col("file_name").alias("archive")).distinct()

@@ -99,6 +99,7 @@ def _csv_records(stream, rows_per_chunk: int) -> Iterator[list[list[str | None]]
     import csv
     import io
 
+    csv.field_size_limit(2**31 - 1)
     text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
     reader = csv.reader(text)
     header = next(reader, None)
@@ -122,6 +123,17 @@ def _csv_records(stream, rows_per_chunk: int) -> Iterator[list[list[str | None]]
         yield chunk
 
 
+def _read_through(archive, infos, rows_per_chunk: int) -> None:
+    """Read every member to its end, so that a damaged archive fails before any of its rows is used."""
+    for info in infos:
+        with archive.open(info) as stream:
+            if _is_csv(info.filename):
+                for _ in _csv_records(stream, rows_per_chunk):
+                    pass
+            while stream.read(1 << 20):
+                pass
+
+
 def _member_frame(name, member, values=None, error=None) -> pd.DataFrame:
     columns = list(RECORD_SCHEMA.fieldNames())
     if values is None:
@@ -136,11 +148,11 @@ def _member_frame(name, member, values=None, error=None) -> pd.DataFrame:
 def archive_records(archives: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Rows of every CSV member of the latest fetch of each archive, as text.
 
-    Opening and parsing are fused: each member is streamed from the ZIP
-    through the CSV reader, so no decompressed member is held whole. An
-    unreadable archive, or a member that is not valid UTF-8 CSV, gives one
-    row with ``error`` set and null values; other rows have a null
-    ``error``. Empty fields are null; every other value is kept verbatim.
+    Each member is streamed from the ZIP through the CSV reader, so no
+    decompressed member is held whole. A first pass reads the archive to its
+    end: if any member is damaged or is not valid UTF-8 CSV, the archive gives
+    one row with ``error`` set and null values, and none of its rows. Other
+    rows have a null ``error``. Empty fields are null; every other value is kept verbatim.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,18 +160,14 @@ def archive_records(archives: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -
             for name, content in zip(batch["file_name"], batch["content"]):
                 try:
                     archive, infos = _open_members(bytes(content))
+                    _read_through(archive, infos, rows_per_chunk)
                 except Exception as exc:
                     yield _member_frame(name, None, error=f"{type(exc).__name__}: {exc}")
                     continue
-                for info in infos:
-                    if not _is_csv(info.filename):
-                        continue
-                    try:
-                        with archive.open(info) as stream:
-                            for chunk in _csv_records(stream, rows_per_chunk):
-                                yield _member_frame(name, info.filename, chunk)
-                    except Exception as exc:
-                        yield _member_frame(name, info.filename, error=f"{type(exc).__name__}: {exc}")
+                for info in filter(lambda info: _is_csv(info.filename), infos):
+                    with archive.open(info) as stream:
+                        for chunk in _csv_records(stream, rows_per_chunk):
+                            yield _member_frame(name, info.filename, chunk)
 
     return latest_fetch(archives).mapInPandas(parse, RECORD_SCHEMA)
 

@@ -27,10 +27,10 @@ def _anchor_hrefs(html: str | None, tokens: list[str]) -> list[str | None]:
         def handle_starttag(self, tag, attrs):
             if tag != "a":
                 return
-            first: dict[str, str | None] = {}
+            first: dict[str, str] = {}
             for name, value in attrs:
-                first.setdefault(name, value)
-            if (first.get("class") or "").split() == tokens and "class" in first:
+                first.setdefault(name, value or "")
+            if "class" in first and first["class"].split() == tokens:
                 found.append(first.get("href"))
 
         handle_startendtag = handle_starttag

@@ -229,3 +229,32 @@ def test_same_member_name_in_two_archives_is_kept_twice(spark, scratch_dir):
     ingest.write_lake(rows, lake)
     got = sorted((r.archive, r.member) for r in ingest.read_lake(spark, lake).collect())
     assert got == [("one.zip", "m.csv"), ("two.zip", "m.csv")]
+
+
+def test_a_damaged_member_keeps_the_whole_archive_out_and_long_fields_are_read(spark):
+    import io
+    import zipfile
+    from datetime import datetime
+
+    from homerange.sources.archives import archive_records, expand_archives
+
+    def packed(text):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
+            archive.writestr("a.csv", text)
+        return out.getvalue()
+
+    rows = "gadm_id,gadm_name\n" + "R1,name\n" * 30000
+    damaged = bytearray(packed(rows + "R2,last\n"))
+    at = damaged.find(b"R2,last")
+    damaged[at : at + 2] = b"XX"  # the checksum no longer fits
+    long = packed("gadm_id,gadm_name\nR1," + "n" * 200_000 + "\nR2,b\n")
+    archives = spark.createDataFrame(
+        [("bad.zip", datetime(2024, 1, 1), damaged), ("long.zip", datetime(2024, 1, 1), bytearray(long))],
+        "file_name string, fetched_at timestamp, content binary",
+    )
+    found = archive_records(archives).groupBy("file_name").agg(
+        F.count("gadm_id").alias("rows"), F.count("error").alias("errors"), F.max(F.length("gadm_name")).alias("longest")
+    )
+    assert {tuple(r) for r in found.collect()} == {("bad.zip", 0, 1, None), ("long.zip", 2, 0, 200_000)}
+    assert expand_archives(archives).where("error IS NOT NULL").select("file_name").first().file_name == "bad.zip"

@@ -109,3 +109,21 @@ def test_validate_country_codes_flags_each_rule(spark):
             ("duplicate_alpha_2", "DD", 2),
         ]
     )
+
+
+def test_a_region_day_without_any_usable_fraction_keeps_its_row(spark):
+    from homerange.operators.reports import distance_distribution
+
+    rows = [("R1", "2024-01-05", "100+", None), ("R1", "2024-01-06", "100+", float("nan")), ("R1", "2024-01-07", "0", 0.5)]
+    schema = "gadm_id string, ds string, home_to_ping_distance_category string, distance_category_ping_fraction double"
+    bands = spark.createDataFrame([("0", 0.0), ("100+", 100.0)], "category string, distance_km double")
+    got = {str(r.ds): (r.band_0, r.band_100_plus) for r in distance_distribution(spark.createDataFrame(rows, schema), bands).collect()}
+    assert got == {"2024-01-05": (None, None), "2024-01-06": (None, None), "2024-01-07": (0.5, None)}
+
+
+def test_a_constant_series_has_no_correlation(spark):
+    from homerange.functions.columns import pearson
+
+    # 0.1 averaged over one to three regions differs in the last bit only.
+    rows = [(0.1, 1.0), (0.30000000000000004 / 3, 2.0), (0.1, 3.0)]
+    assert spark.createDataFrame(rows, "x double, y double").agg(pearson("x", "y").alias("r")).first().r is None

@@ -181,3 +181,11 @@ def test_release_date_and_last_segment(spark):
         (None, None),
         ("2024-03-04", "c-2024-03-04.zip"),
     ]
+
+
+def test_a_day_or_number_with_a_line_break_is_not_valid(spark):
+    from homerange.functions.columns import polygon_level_int, strict_date
+
+    row = spark.range(1).select(strict_date(F.lit("2024-01-05\n")).alias("day"), strict_date(F.lit("2024-01-05")).alias("good"))
+    assert row.first().day is None and row.first().good is not None
+    assert spark.range(1).select(polygon_level_int(F.lit("2\n")).alias("x")).first().x is None
