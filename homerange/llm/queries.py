@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from homerange.llm import decontaminate, line_quality, packing, personal_data, secret_scan, word_pieces
+from homerange.llm import decontaminate, line_quality, packing, personal_data, repeated_text, secret_scan, word_pieces
 from homerange.llm import near_duplicates as near_duplicate
 from homerange.llm.spans import listing
 from homerange.sources.tables import read_table
@@ -74,3 +74,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def piece_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many words and greedy word pieces every document has."""
     return word_pieces.count_pieces(read_table(spark, root, "documents")).select("doc_id", "n_words", "n_pieces")
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    left = repeated_text.drop_repeated_text(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
