@@ -130,8 +130,9 @@ def _read_through(archive, infos, rows_per_chunk: int) -> None:
             if _is_csv(info.filename):
                 for _ in _csv_records(stream, rows_per_chunk):
                     pass
-            while stream.read(1 << 20):
-                pass
+            else:
+                while stream.read(1 << 20):
+                    pass
 
 
 def _member_frame(name, member, values=None, error=None) -> pd.DataFrame:
