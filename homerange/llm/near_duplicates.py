@@ -10,9 +10,9 @@ Large groups of copies never turn into all their pairs:
 1. documents with equal sets form one class and go on as one representative;
 2. shingles that no other candidate holds can't be shared. Their number bounds a document's similarity to
    any other, which rules out heavily edited copies before they meet;
-3. each representative is first compared with the least edited document that shares a band with it;
-4. bands that still hold several components are finished exactly: all members outside of the band's
-   largest component are compared with the members of other components, as far as the bound allows.
+3. each representative is compared with the least edited document of each of its bands, its leaders;
+4. two documents that a leader doesn't link can only be similar if they differ from it in the same shingles.
+   A prefix-filtered join on the rarest of these differences finds all such pairs, and full sets decide.
 
 Defined cases: a text with fewer words than a shingle is one shingle; null and blank texts are empty
 sets, linked with nothing; repeated rows are copies; other columns pass through untouched.
@@ -123,12 +123,21 @@ def _shareable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("doc_id", "n_shingles", "band", common.alias("common")).where(100 * common >= percent * F.col("n_shingles"))
 
 
-def _first_pairs(members: DataFrame) -> DataFrame:
-    """One pair for each member: with the least edited document of its bands."""
+def _beside_leaders(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member beside the least edited document of each of its bands, with the shingles that only one of them holds."""
     quality = F.struct((F.col("common") / F.col("n_shingles")).alias("share"), (-F.col("doc_id")).alias("order"))
-    leaders = members.groupBy("band").agg(F.max(quality).alias("leader"))
-    best = members.join(leaders, "band").groupBy("doc_id").agg((-F.max("leader")["order"]).alias("leader"))
-    return best.where("leader <> doc_id").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
+    leaders = members.groupBy("band").agg(F.max(quality).alias("best"))
+    pairs = members.join(leaders, "band").select("doc_id", (-F.col("best.order")).alias("leader")).where("leader <> doc_id").distinct()
+    both = pairs.join(sets.withColumnRenamed("shingles", "own"), "doc_id").join(
+        sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("other")), "leader"
+    )
+    return both.select(
+        "leader",
+        "doc_id",
+        F.size("own").alias("n"),
+        F.size("other").alias("leader_n"),
+        F.concat(F.array_except("own", "other"), F.array_except("other", "own")).alias("differences"),
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,23 +148,44 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """`members` with the component of each document."""
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
-    return members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _open_pairs(compared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one leader's members that may still link two components.
 
-
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs across components in bands that hold several, each with a member outside of the band's largest."""
-    counts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-    unsettled = stored(members.join(largest.where("parts > 1"), "band"))
-    outside = unsettled.where("component <> largest")
-    shared, sizes = F.least("x.common", "y.common"), F.col("x.n_shingles") + F.col("y.n_shingles")
+    Sets are similar when they differ in at most (100 - percent) / (100 + percent) of their summed sizes. At
+    least one document of such a pair differs from the leader in more than that, so the two must share some of
+    their differences from it: `needed` is the least number for any partner. With the rarest differences
+    first, similar documents meet in the first `size - needed + 1`.
+    """
+    total, apart = 100 + percent, 100 - percent
+    components = connected_components(links)
+    labelled = compared.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").join(
+        components.select(F.col("node").alias("leader"), F.col("component").alias("home")), "leader", "left"
+    )
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).withColumn("home", F.coalesce("home", "leader"))
+    labelled = stored(
+        labelled.withColumn("outside", F.col("component") != F.col("home"))
+        .withColumn("excess", total * F.size("differences") - apart * F.col("n"))
+        .withColumn("margin", F.when(F.col("outside"), -apart).otherwise(apart) * F.col("leader_n"))
+        .withColumn("needed", F.greatest(F.ceil((F.col("excess") + F.col("margin")) / (2 * total)), F.lit(1)).cast("int"))
+        .select("leader", "doc_id", "component", "outside", "excess", "needed", "differences")
+    )
+    unsettled = labelled.join(labelled.where("outside").select("leader").distinct(), "leader", "left_semi")
+    each = unsettled.withColumn("difference", F.explode("differences")).drop("differences")
+    held = each.groupBy("leader", "difference").agg(F.count("*").alias("holders")).where("holders > 1")
+    tokens = stored(
+        each.join(held, ["leader", "difference"])
+        .groupBy("leader", "doc_id", "component", "outside", "excess", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "difference"))).alias("shared"))
+        .withColumn("size", F.size("shared"))
+        .where("size >= needed")
+        .withColumn("token", F.explode(F.expr("slice(shared, 1, size - needed + 1).difference")))
+        .drop("shared", "needed")
+    )
     return (
-        outside.alias("x")
-        .join(unsettled.alias("y"), "band")
-        .where((F.col("x.component") != F.col("y.component")) & (100 * shared >= percent * (sizes - shared)))
+        tokens.where("outside").alias("x")
+        .join(tokens.alias("y"), ["leader", "token"])
+        .where("x.component <> y.component")
+        .where(F.col("x.excess") + F.col("y.excess") <= 2 * total * F.least("x.size", "y.size"))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
@@ -175,8 +205,10 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     members = stored(banded.join(shared, "band"))
     sets = stored(_sets(documents, stored(members.select("doc_id").distinct()), size))
     members = stored(_shareable(members, sets, percent))
-    links = stored(_confirmed(_first_pairs(members), sets, percent))
-    rest = _confirmed(_open_pairs(_labelled(members, links), percent), sets, percent)
+    compared = stored(_beside_leaders(members, sets))
+    similar = (100 + percent) * F.size("differences") <= (100 - percent) * (F.col("n") + F.col("leader_n"))
+    links = stored(compared.where(similar).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+    rest = _confirmed(_open_pairs(compared, links, percent), sets, percent)
     components = connected_components(links.union(rest)).withColumnRenamed("node", "representative")
     joined = signed.join(classes, "digest", "left").join(components, "representative", "left")
     component = F.coalesce("component", "representative", "doc_id")
