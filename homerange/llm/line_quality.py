@@ -3,9 +3,8 @@
 A line that many different documents of a host share is page furniture (menus, notices), not prose. Lines
 are normalised (lower case, outer spaces cut, digits as 0) and hashed; a line is dropped when the
 number of distinct documents that hold it exceeds the host's limit, and a document is rejected
-when most of its words lie in dropped lines. Copies of one document say nothing about furniture, so
-documents of a host count once if their lines have the same smallest hash, which nearly all exact and near
-copies do.
+when most of its words lie in dropped lines. Copies of one document say nothing about furniture: equal
+texts of a host count once, and so do texts that consist almost wholly of the same shared lines.
 
 Defined cases: null or blank text has no words and fails the base rules; a null host is the host "";
 each row is judged by itself, so repeated rows get equal verdicts; other columns pass through.
@@ -20,6 +19,8 @@ from homerange.llm.words import split_words
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
+#: Share of a text's characters in shared lines from which it counts as a near copy of others.
+COPIED_SHARE = 0.8
 
 
 def _normalised_lines(text: Column) -> Column:
@@ -38,17 +39,35 @@ def frequent_lines(
     """(host, lines): hashes of the lines above the host's limit.
 
     The limit is the larger of `min_documents` and `max_share` of the host's distinct documents, so a
-    host's list is at most 1/`max_share` times as long as its average document.
+    host's list is at most 1/`max_share` times as long as its average document. A document is known by its
+    whole text, whatever lines it shares. Only near copies, which have hardly any text but shared
+    lines, are known by the smallest hash of those.
     """
     lines = documents.select(_host(host).alias("host"), _normalised_lines(F.col("text")).alias("lines"))
-    hashes = lines.select("host", F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("all"))
-    per_document = hashes.select("host", F.array_min("all").alias("body"), "all")
-    bodies = per_document.select("host", "body", F.explode("all").alias("line")).distinct()
-    counted = bodies.groupBy("host", "line").agg(F.count("*").alias("n"))
-    sizes = bodies.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("total"))
-    blank = F.xxhash64(F.lit(""))
+    hashed = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("size")))
+    filled = F.filter(F.array_distinct(hashed), lambda line: line["size"] > 0)
+    texts = stored(lines.select("host", F.xxhash64("lines").alias("body"), filled.alias("lines")).dropDuplicates(["host", "body"]))
+    size = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["size"])
+    each = texts.select("host", "body", size.alias("whole"), F.inline("lines"))
+    shared = stored(each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_documents).drop("n"))
+    held = stored(
+        each.join(broadcast_if_small(shared), ["host", "line"])
+        .groupBy("host", "body", "whole")
+        .agg(F.sum("size").alias("size"), F.min("line").alias("least"), F.collect_list("line").alias("lines"))
+        .withColumn("copy", F.col("size") >= COPIED_SHARE * F.col("whole"))
+    )
+    known = F.struct("copy", F.when(F.col("copy"), F.col("least")).otherwise(F.col("body")).alias("key"))
+    counted = (
+        held.select("host", known.alias("known"), F.explode("lines").alias("line"))
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("n"))
+    )
+    copies = held.where("copy").groupBy("host", "least").agg(F.count("*").alias("n"))
+    surplus = copies.select("host", (1 - F.col("n")).alias("n"))
+    sizes = texts.select("host", F.lit(1).cast("long").alias("n")).union(surplus).groupBy("host").agg(F.sum("n").alias("total"))
     return (
-        counted.where((F.col("n") > min_documents) & (F.col("line") != blank))
+        counted.where(F.col("n") > min_documents)
         .join(sizes, "host")
         .where(F.col("n") > max_share * F.col("total"))
         .groupBy("host")
