@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homerange.llm import decontaminate, line_quality, near_duplicates, personal_data, queries
+from homerange.llm import decontaminate, line_quality, near_duplicates, packing, personal_data
 from homerange.llm.storage import ensure_checkpoint_folder
 from homerange.sources.tables import read_table
 
@@ -35,8 +35,8 @@ def personal_data_masks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences of one length."""
-    return queries.packing_layout(docs)
+    """The documents' tokens in padded sequences of one length."""
+    return packing.packed_sequences(packing.pack_pieces(packing.cut_documents(docs), packing.group_count(docs)))
 
 
 STAGES = [

@@ -107,13 +107,14 @@ def group_count(documents: DataFrame, group_documents: int = GROUP_DOCUMENTS) ->
 
 
 def packed_sequences(packed: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(sequence_id, ids): the sequences themselves, for pieces that carry their ids.
+    """(sequence_id, ids, pieces): the sequences themselves, for pieces that carry their ids.
 
-    Sequences are padded with the end id to `length`, unless their own length is a power of two.
+    Sequences are padded with the end id to `length`. `pieces` tells whose ids lie where: the offset in the
+    sequence, the number of ids, their document and where in it they start.
     """
-    end = F.lit(END_ID.to_bytes(4, "little"))
-    whole = F.aggregate(F.sort_array(F.collect_list(F.struct("offset", "ids"))), F.lit(b""), lambda a, b: F.concat(a, b["ids"]))
-    joined = packed.groupBy("sequence_id").agg(whole.alias("ids"), F.sum("length").alias("n"))
-    padding = F.when(F.expr("n & (n - 1) = 0"), 0).otherwise(length - F.col("n"))
-    padded = F.concat("ids", F.array_join(F.array_repeat(end.cast("string"), padding.cast("int")), "").cast("binary"))
-    return joined.select("sequence_id", padded.alias("ids"))
+    piece = F.struct("offset", "length", "doc_id", "start", "ids")
+    joined = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n"))
+    padding = F.expr(f"unhex(repeat('{END_ID.to_bytes(4, 'little').hex()}', int({length} - n)))")
+    hexadecimal = F.array_join(F.transform("pieces", lambda x: F.hex(x["ids"])), "")
+    places = F.transform("pieces", lambda x: x.dropFields("ids"))
+    return joined.select("sequence_id", F.concat(F.unhex(hexadecimal), padding).alias("ids"), places.alias("pieces"))
