@@ -5,9 +5,12 @@ A byte goes if it lies in a string of `LENGTH` bytes that also starts in a docum
 1. In every such string, the eight bytes with the smallest hash are its anchor. Neighbouring strings mostly share
    their anchor, so a text falls into short overlapping chunks, one for each anchor. Equal strings have equal
    anchors and meet in one shard, whatever documents they come from.
-2. A chunk that an earlier document of the same block repeats whole is settled there and isn't sent, so
-   that frequent passages reach a shard once for each block.
-3. In a shard, prefix polynomial hashes give the hash of every string from two table entries. Sorting by hash and
+2. Common phrases can be the anchor of very many strings with different surroundings. A sample of the text finds
+   such anchors; their chunks are cut into single strings, each dealt out by the hash of all its bytes, which still
+   brings equal strings together. The sample only decides how the work is spread, never what is found.
+3. A chunk that an earlier document of the same block repeats whole is settled there and isn't sent, so
+   that frequent passages reach a shard once for each block. Only its place is kept, apart from the shards' work.
+4. In a shard, prefix polynomial hashes give the hash of every string from two table entries. Sorting by hash and
    document brings equal strings together; their bytes are compared before any counts as repeated.
 
 Defined cases: null texts are empty; texts shorter than `LENGTH` lose nothing; rows without an id come last; repeated
@@ -31,6 +34,10 @@ ANCHOR = 8
 #: Bytes of text that a task cuts at once, and bytes of text for each shard; both bound a task's memory.
 BLOCK_BYTES = 1 << 21
 SHARD_BYTES = 1 << 20
+#: Strings of one anchor from which they are dealt out singly, and the share and slice length of the text sampled for that.
+ANCHOR_STRINGS = 1 << 20
+SAMPLED = 1 / 64
+SLICE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 PLACE = np.uint64((1 << 22) - 1)
 HEAD = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])  # a negative length: settled in its block
@@ -114,24 +121,63 @@ def _slices(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(int(length.sum())) + np.repeat(start - begin, length)
 
 
-def _block_rows(ids: list[int], texts: list[tuple[int, bytes]], shards: int) -> Iterator[tuple[int, int, bytes]]:
+def common_anchors(documents: DataFrame) -> np.ndarray:
+    """Sorted hashes of the anchors that about `ANCHOR_STRINGS` strings or more have."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["part"]:
+                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+                start, end, anchor = cut_chunks(data, np.zeros(len(data), np.int8))
+                yield pd.DataFrame({"anchor": anchor, "n": end - start - LENGTH + 1})
+
+    slices = documents.select("text", F.explode(F.expr(f"sequence(0, int(length(text) div {SLICE}))")).alias("at"))
+    parts = slices.where(F.rand(7) < SAMPLED).select(F.expr(f"substring(text, at * {SLICE} + 1, {SLICE})").alias("part"))
+    sums = parts.mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = sums.where(F.col("n") >= ANCHOR_STRINGS * SAMPLED).select("anchor").toPandas()
+    return np.sort(found["anchor"].to_numpy(np.int64))
+
+
+def _split_common(
+    data: np.ndarray, chunks: tuple[np.ndarray, np.ndarray, np.ndarray], common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks, with those of common anchors cut into single strings under the hash of the whole string."""
+    start, end, anchor = chunks
+    large = np.isin(anchor, common)
+    if not large.any():
+        return chunks
+    single = _slices(start[large], (end - start)[large] - LENGTH + 1)
+    hashes = string_hashes(prefix_hashes(data), single, single + LENGTH) >> np.uint64(23)
+    parts = (start[~large], single), (end[~large], single + LENGTH), (anchor[~large], hashes.astype(np.int64))
+    return tuple(np.concatenate(part) for part in parts)
+
+
+def _block_rows(
+    ids: list[int], texts: list[tuple[int, bytes]], shards: int, common: np.ndarray
+) -> Iterator[tuple[int, int, bytes]]:
     """(shard, number of chunks, packed chunks) of one block of (offset, text) parts; text after `BLOCK_BYTES` of a long one follows in another block."""
     data = np.frombuffer(b"".join(text for _, text in texts), np.uint8)
     sizes = [len(text) for _, text in texts]
     row = np.repeat(np.arange(len(texts)), sizes)
-    start, end, anchor = cut_chunks(data, row)
+    start, end, anchor = _split_common(data, cut_chunks(data, row), common)
     owner = row[start] if len(start) else np.zeros(0, np.int64)
     head = np.zeros(len(start), HEAD)
     shift = np.array([at for at, _ in texts]) - (np.cumsum(sizes) - sizes)
     head["doc_id"], head["start"], head["length"] = np.array(ids)[owner], start + shift[owner], end - start
     known = repeats_of_smaller(data, start, end - start, head["doc_id"])
-    head["length"][known] *= -1  # settled here: only the place is sent
-    shard = anchor % shards
+    if known.any():  # settled here: only the places are sent, joined where they overlap, to any one shard
+        edges = np.bincount(start[known], minlength=len(data) + 1) - np.bincount(end[known], minlength=len(data) + 1)
+        first, last = _runs(np.cumsum(edges)[:-1] > 0, row)
+        places = np.zeros(len(first), HEAD)
+        places["doc_id"], places["start"], places["length"] = np.array(ids)[row[first]], first + shift[row[first]], first - last - 1
+        yield int(anchor[known][0] % shards), len(places), zstandard.compress(places.tobytes(), 3)
+    new = np.flatnonzero(~known)
+    shard = anchor[new] % shards
     order = np.argsort(shard, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
         if len(part):
-            new = part[~known[part]]
-            packed = head[part].tobytes() + data[_slices(start[new], (end - start)[new])].tobytes()
+            chosen = new[part]
+            packed = head[chosen].tobytes() + data[_slices(start[chosen], (end - start)[chosen])].tobytes()
             yield int(shard[part[0]]), len(part), zstandard.compress(packed, 3)
 
 
@@ -159,6 +205,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, spans): for each document with repeats, the covered (start, end) ranges in bytes; they may overlap."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // SHARD_BYTES + 1
+    common = common_anchors(documents) if total >= ANCHOR_STRINGS else np.zeros(0, np.int64)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,13 +215,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                 for at in range(0, max(len(data) - LENGTH + 1, 0), BLOCK_BYTES):
                     part = data[at : at + BLOCK_BYTES + LENGTH - 1]
                     if size and size + len(part) > BLOCK_BYTES + LENGTH:
-                        yield pd.DataFrame(_block_rows(ids, texts, shards), columns=["shard", "count", "chunks"])
+                        yield pd.DataFrame(_block_rows(ids, texts, shards, common), columns=["shard", "count", "chunks"])
                         ids, texts, size = [], [], 0
                     ids.append(np.iinfo(np.int64).max if pd.isna(doc_id) else int(doc_id))
                     texts.append((at, part))
                     size += len(part)
             if ids:
-                yield pd.DataFrame(_block_rows(ids, texts, shards), columns=["shard", "count", "chunks"])
+                yield pd.DataFrame(_block_rows(ids, texts, shards, common), columns=["shard", "count", "chunks"])
 
     chunks = documents.select("doc_id", "text").mapInPandas(cut, "shard long, count int, chunks binary")
     spans = chunks.groupBy("shard").applyInPandas(_repeated_spans, "doc_id long, start long, end long")

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+import zstandard
 
 from homerange.llm import repeated_text
 
 
-def test_removed_bytes_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [repeated_text.ANCHOR_STRINGS, 1])
+def test_removed_bytes_match_brute_force(spark, monkeypatch, limit):
+    monkeypatch.setattr(repeated_text, "ANCHOR_STRINGS", limit)
+    monkeypatch.setattr(repeated_text, "SAMPLED", 1.0)
     random = np.random.default_rng(8)
     letters = np.array(list("abcdeé \n"))
     make = lambda n: "".join(random.choice(letters, n))
@@ -35,3 +40,26 @@ def test_strings_with_one_hash_are_told_apart(monkeypatch):
     data = np.frombuffer(b"abcdabceabcd", np.uint8)
     found = repeated_text.repeats_of_smaller(data, np.array([0, 4, 8]), np.full(3, 4), np.array([1, 2, 3]))
     assert found.tolist() == [False, False, True]
+
+
+def test_strings_around_a_common_phrase_are_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "ANCHOR_STRINGS", 2000)
+    monkeypatch.setattr(repeated_text, "SAMPLED", 1.0)
+    random = np.random.default_rng(4)
+    make = lambda n: "".join(random.choice(list("abcdefghijklmnop"), n))
+    text = make(50_000)
+    start, _, anchor = repeated_text.cut_chunks(np.frombuffer(text.encode(), np.uint8), np.zeros(len(text), int))
+    at = start[anchor.argmin()] + repeated_text.LENGTH - repeated_text.ANCHOR
+    phrase = text[at : at + repeated_text.ANCHOR]  # ranks so low that nearly all strings with it have it as their anchor
+    texts = [make(42) + phrase + make(42) for _ in range(3000)]
+    common = repeated_text.common_anchors(spark.createDataFrame([(t,) for t in texts], "text string"))
+
+    def largest_shard(anchors: np.ndarray) -> int:
+        strings = np.zeros(50, int)
+        for shard, count, blob in repeated_text._block_rows(list(range(3000)), [(0, t.encode()) for t in texts], 50, anchors):
+            length = np.frombuffer(zstandard.decompress(blob), repeated_text.HEAD, count)["length"]
+            strings[shard] += (length - repeated_text.LENGTH + 1).sum()
+        return strings.max()
+
+    assert len(common) == 1
+    assert largest_shard(common[:0]) > 100_000 and largest_shard(common) < 5_000
