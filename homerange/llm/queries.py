@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from homerange.llm import decontaminate, line_quality, packing, personal_data, repeated_text, secret_scan, word_pieces
+from homerange.llm import decontaminate, line_quality, packing, personal_data, phrase_mining, repeated_text, secret_scan, token_files, word_pieces
 from homerange.llm import near_duplicates as near_duplicate
 from homerange.llm.spans import listing
+from homerange.llm.storage import new_folder
 from homerange.sources.tables import read_table
 
 
@@ -80,3 +81,16 @@ def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are removed."""
     left = repeated_text.drop_repeated_text(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to files; where each document's ids lie there, and their checksum."""
+    path = new_folder(spark, "tokens")
+    token_files.write_token_files(read_table(spark, root, "documents"), path)
+    return token_files.document_checksums(spark, path)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words hold together most."""
+    found = phrase_mining.collocations(read_table(spark, root, "documents"))
+    return found.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -36,3 +37,9 @@ def broadcast_if_small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     """
     found = frame.limit(rows + 1).count()
     return F.broadcast(frame) if found <= rows else frame
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder (not yet created) in the shared checkpoint folder."""
+    ensure_checkpoint_folder(spark)
+    return f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4()}"
