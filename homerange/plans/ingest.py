@@ -1,9 +1,9 @@
 """Ingest: listing pages and fetched archives to a typed, keyed Parquet lake.
 
 The lake is partitioned by (archive, member): one stored part per CSV
-member of a release archive. Writing uses dynamic partition overwrite,
-so loading a member again replaces its rows and never adds to them, and
-no other member is touched. A run parses each archive once into a
+member of a release archive. It is a keyed table, so loading a member
+again replaces its rows, even by none, and no other member is touched.
+A run parses each archive once into a
 staging table, then writes accepted rows to the lake, rejected records
 (with the first failing column) to the quarantine and unreadable
 archives or members to the error table; names go to the ledger last,
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from homerange.functions.columns import NUMBER_PATTERN
 from homerange.operators.links import RELEASE_HOST, build_manifest, new_files, skip_leading_links
 from homerange.operators.transform import BAND, FRACTION, typed_with_reason
-from homerange.sinks.tables import append_ledger, read_table_or_empty, replace_partitions
+from homerange.sinks.loads import read_current, read_loads, replace_keys
+from homerange.sinks.tables import append_ledger
 from homerange.sources.archives import archive_records
 from homerange.sources.listing import DOWNLOAD_CLASS, extract_links
 
@@ -41,6 +42,18 @@ LAKE_RECORD_SCHEMA = T.StructType(
     ]
 )
 LAKE_RECORD_COLUMNS = tuple(LAKE_RECORD_SCHEMA.fieldNames())
+KEY_SCHEMA = T.StructType([LAKE_RECORD_SCHEMA[name] for name in LAKE_KEY])
+REJECT_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in (*LAKE_RECORD_COLUMNS, "reject_reason")]
+)
+ERROR_SCHEMA = T.StructType(
+    [
+        T.StructField("archive", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("seen_at", T.TimestampType()),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -91,14 +104,36 @@ def typed_archive_rows(archives: DataFrame) -> DataFrame:
     return accepted_records(type_records(parsed))
 
 
-def write_lake(rows: DataFrame, lake_path: str) -> None:
-    """Store typed rows keyed by (archive, member), replacing only the members present."""
-    replace_partitions(rows.select(*LAKE_RECORD_COLUMNS), lake_path, LAKE_KEY)
+def write_lake(rows: DataFrame, lake_path: str, members: DataFrame | None = None) -> None:
+    """Store typed rows keyed by (archive, member), replacing those of ``members`` and no others.
+
+    ``members`` may name members without rows, which then have none in the lake. By default the members
+    are those present in ``rows``.
+    """
+    members = rows if members is None else members
+    replace_keys(rows.select(*LAKE_RECORD_COLUMNS), members.select(*LAKE_KEY), lake_path, LAKE_KEY)
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """The typed lake with its columns in record order (empty before the first write)."""
-    return read_table_or_empty(spark, lake_path, LAKE_RECORD_SCHEMA).select(*LAKE_RECORD_COLUMNS)
+    return read_current(spark, lake_path, LAKE_RECORD_SCHEMA, LAKE_KEY)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected records of the latest load of each member, with their texts and the first failing column."""
+    return read_current(spark, path, REJECT_SCHEMA, LAKE_KEY)
+
+
+def read_errors(spark: SparkSession, path: str) -> DataFrame:
+    """Archives that could not be read when they were last loaded, with the reason."""
+    return read_current(spark, path, ERROR_SCHEMA, ("archive",))
+
+
+def _members_of(spark: SparkSession, path: str, staged: DataFrame) -> DataFrame:
+    """Members of the staged archives: those staged now and those that the table at ``path`` has had."""
+    archives = staged.select("archive").distinct()
+    earlier = read_loads(spark, path, KEY_SCHEMA).select(*LAKE_KEY).join(archives, "archive", "left_semi")
+    return staged.filter(F.col("member").isNotNull()).select(*LAKE_KEY).union(earlier).distinct()
 
 
 def load_archives(spark: SparkSession, archives: DataFrame, paths: LakePaths) -> DataFrame:
@@ -108,18 +143,22 @@ def load_archives(spark: SparkSession, archives: DataFrame, paths: LakePaths) ->
     three writes read from there. Archives that parsed without any error
     are appended to the ledger (when one is given) only after the lake
     write has committed, so a failed or unreadable archive is retried by
-    the next run instead of being skipped for good.
+    the next run instead of being skipped for good. Whatever an earlier
+    load of these archives left in the lake, the quarantine or the error
+    table, and this one does not find again, is gone afterwards; only an
+    archive that cannot be read now keeps the rows it had.
     """
     archive_records(archives).write.mode("errorifexists").parquet(paths.staging)
     staged = spark.read.parquet(paths.staging)
 
     typed = type_records(staged.filter(F.col("error").isNull()).drop("error"))
-    write_lake(accepted_records(typed), paths.lake)
-    replace_partitions(rejected_records(typed), paths.quarantine, LAKE_KEY)
-    errors = staged.filter(F.col("error").isNotNull()).select(
-        F.col("file_name").alias("archive"), F.coalesce("member", F.lit("")).alias("member"), "error"
-    )
-    replace_partitions(errors.withColumn("seen_at", F.current_timestamp()), paths.errors, ("archive",))
+    named = archives.select(F.col("file_name").alias("archive")).distinct()
+    found = staged.groupBy(F.col("file_name").alias("archive"), "member").agg(F.count("error").alias("errors"))
+    handled = named.join(found, "archive", "left").filter(F.coalesce("errors", F.lit(0)) == 0)
+    write_lake(accepted_records(typed), paths.lake, _members_of(spark, paths.lake, handled))
+    replace_keys(rejected_records(typed), _members_of(spark, paths.quarantine, handled), paths.quarantine, LAKE_KEY)
+    errors = staged.filter(F.col("error").isNotNull()).select(F.col("file_name").alias("archive"), "member", "error")
+    replace_keys(errors.withColumn("seen_at", F.current_timestamp()), named, paths.errors)
 
     if paths.ledger is not None:
         failed = staged.filter(F.col("error").isNotNull()).select("file_name").distinct()

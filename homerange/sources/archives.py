@@ -123,6 +123,15 @@ def _csv_records(stream, rows_per_chunk: int) -> Iterator[list[list[str | None]]
         yield chunk
 
 
+def check_archive(content: bytes) -> None:
+    """Raise an error unless the bytes are a ZIP archive whose members can all be read."""
+    archive, infos = _open_members(content)
+    for info in infos:
+        with archive.open(info) as stream:
+            while stream.read(1 << 20):
+                pass
+
+
 def _read_through(archive, infos, rows_per_chunk: int) -> None:
     """Read every member to its end, so that a damaged archive fails before any of its rows is used."""
     for info in infos:
