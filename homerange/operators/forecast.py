@@ -10,9 +10,13 @@ so the job scales with countries times horizon, not with the history.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homerange.functions.columns import spread_beyond_rounding
+
 
 def _weekday(c):
     return (F.weekday(c) + 1).cast("int")
@@ -23,8 +27,9 @@ def trend_weekday_forecast(
     horizon_days: int = 28,
     z: float = 1.96,
     indicator_series: DataFrame | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Forecast ``mean_fraction`` for the ``horizon_days`` days after each country's last day.
+    """Forecast ``mean_fraction`` for the ``horizon_days`` days after each country's last day, or after ``last_day``.
 
     Columns: country, ds (forecast day), horizon (1..horizon_days),
     forecast, lower and upper (forecast -/+ ``z`` residual standard
@@ -39,7 +44,7 @@ def trend_weekday_forecast(
         F.regr_slope("y", "t").alias("slope"),
         F.regr_intercept("y", "t").alias("intercept"),
         F.avg("y").alias("mean_y"),
-        F.max("ds").alias("last_ds"),
+        (F.max("ds") if last_day is None else F.max(F.lit(last_day))).alias("last_ds"),
         F.count(F.lit(1)).alias("history_days"),
     )
     fitted = series.join(trend, "country").withColumn(
@@ -80,3 +85,26 @@ def trend_weekday_forecast(
         "history_days",
         "last_indicator",
     )
+
+
+def forecast_backtest(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """Test the forecast on the last ``horizon_days`` days, which it doesn't see.
+
+    One row per country with a forecast and an actual value on some of these days: the ``days`` compared, the mean
+    absolute error of the forecast (``mae``) and of the country's plain mean before (``mean_mae``), and the share of days within the
+    forecast's interval (``coverage``; a difference within rounding counts as equal).
+    """
+    latest = daily.agg(F.max("ds")).first()[0]
+    cutoff = (latest or date(1970, 1, 1)) - timedelta(days=horizon_days)
+    seen, hidden = daily.filter(F.col("ds") <= F.lit(cutoff)), daily.filter(F.col("ds") > F.lit(cutoff))
+    forecast = trend_weekday_forecast(seen, horizon_days, last_day=cutoff).select("country", "ds", "forecast", "lower", "upper")
+    plain = seen.groupBy("country").agg(F.avg("mean_fraction").alias("plain"))
+    compared = hidden.select("country", "ds", F.col("mean_fraction").alias("actual")).join(forecast, ["country", "ds"]).join(plain, "country")
+    actual = F.col("actual")
+    inside = ~spread_beyond_rounding(actual, F.col("lower")) & ~spread_beyond_rounding(F.col("upper"), actual)
+    return compared.groupBy("country").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("forecast") - actual)).alias("mae"),
+        F.avg(F.abs(F.col("plain") - actual)).alias("mean_mae"),
+        F.avg(inside.cast("double")).alias("coverage"),
+    )

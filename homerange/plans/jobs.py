@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homerange.operators import forecast, indicators, links, profiles, quality, reports, timeseries, transform
+from homerange.operators import drivers, forecast, indicators, links, model_series, people, profiles, quality, reports, timeseries, transform
 from homerange.plans import ingest
 from homerange.sources import archives, listing
 from homerange.sources.lake import scan_lake
@@ -346,3 +346,26 @@ def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
 def country_band_shift(spark: SparkSession, root: str) -> DataFrame:
     """Per country, month and band, the shift of the mean fraction from the early-January baseline."""
     return reports.country_band_shift(_conformed(spark, root), _codes(spark, root))
+
+
+def mobility_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How daily mobility varies with case numbers, campaigns and travel policy taken together."""
+    daily = reports.country_daily(_flagship(spark, root))
+    return drivers.mobility_drivers(daily, indicators.country_indicator_daily(_latest(spark, root), _codes(spark, root)))
+
+
+def people_travel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per country-day, how far people travel from home and how many travel farthest."""
+    lake, population = _lake(spark, root), read_table(spark, root, "region_population")
+    return people.people_travel_daily(lake, _bands(spark, root), reports.region_countries(lake, _codes(spark, root)), population)
+
+
+def region_model_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's daily mobility, population and health indicators, as input for epidemic models."""
+    conformed, population = _conformed(spark, root), read_table(spark, root, "region_population")
+    return model_series.model_series(conformed, quality.region_directory(conformed), population, _latest(spark, root))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The mobility forecast's error and interval on the last four weeks, which it doesn't see."""
+    return forecast.forecast_backtest(reports.country_daily(_flagship(spark, root)))

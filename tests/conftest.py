@@ -24,6 +24,7 @@ TABLES = (
     "listing_pages",
     "zip_archives",
     "ingest_ledger",
+    "region_population",
 )
 
 
