@@ -138,11 +138,12 @@ def schema_drift_report(movement: DataFrame) -> DataFrame:
 
     'integer' when every non-blank text is digits with an optional sign and
     nothing is blank; else 'double' when every non-blank text is a number;
-    else 'string'. Files typed differently cannot be read together with a
-    merged schema.
+    else 'string'. White space around a number is ignored; a text of white
+    space alone is no number. Files typed differently cannot be read together
+    with a merged schema.
     """
-    text = F.col("polygon_level")
-    blank = text.isNull() | (text == "")
+    blank = F.col("polygon_level").isNull() | (F.col("polygon_level") == "")
+    text = F.btrim("polygon_level", F.lit(" \t\r\n"))
     number = F.when(~blank & text.rlike(_NUMBER_PATTERN), text.cast("double"))
     grouped = movement.groupBy("file_name").agg(
         F.sum(blank.cast("long")).alias("blanks"),
@@ -346,13 +347,13 @@ FILE_AUDIT_SQL = (
 )
 
 SCHEMA_DRIFT_SQL = (
-    "SELECT file_name, CASE WHEN coalesce(bool_and(regexp_full_match(polygon_level, '[+-]?[0-9]+')) "
+    "SELECT file_name, CASE WHEN coalesce(bool_and(regexp_full_match(polygon_level, '\\s*[+-]?[0-9]+\\s*')) "
     "FILTER (WHERE polygon_level IS NOT NULL AND polygon_level <> ''), true) "
     "AND count(*) FILTER (WHERE polygon_level IS NULL OR polygon_level = '') = 0 THEN 'integer' "
-    "WHEN coalesce(bool_and(regexp_full_match(polygon_level, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) "
+    "WHEN coalesce(bool_and(regexp_full_match(polygon_level, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')) "
     "FILTER (WHERE polygon_level IS NOT NULL AND polygon_level <> ''), true) THEN 'double' ELSE 'string' END "
     "AS inferred, count(*) FILTER (WHERE polygon_level IS NULL OR polygon_level = '') AS blanks, "
-    "count(*) FILTER (WHERE regexp_full_match(polygon_level, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "count(*) FILTER (WHERE regexp_full_match(polygon_level, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
     "AND TRY_CAST(polygon_level AS DOUBLE) <> floor(TRY_CAST(polygon_level AS DOUBLE))) AS non_integer "
     "FROM movement_lake GROUP BY file_name"
 )

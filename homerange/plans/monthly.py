@@ -26,36 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homerange.functions.columns import month_start
-from homerange.operators import reports, transform
+from homerange.operators import reports
 from homerange.operators.links import RELEASE_HOST
-from homerange.operators.transform import BAND, FACT_COLUMNS, FRACTION
+from homerange.operators.transform import FACT_COLUMNS
 from homerange.plans import ingest
 from homerange.plans.downloads import archive_store, download_pages, download_releases
-from homerange.plans.reporting import touched_days
+from homerange.plans.reporting import LONG_DISTANCE_SCHEMA, read_days, rebuild_days, touched_days
 from homerange.sinks.loads import last_load, read_current, read_loads, read_stored, replace_keys
 from homerange.sinks.tables import read_table_or_empty
 from homerange.sources.country_codes import scan_country_codes
 from homerange.sources.lake import LAKE_SCHEMA, scan_lake
+from homerange.sources.tables import schema_of
 
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
-def _schema(**types: str) -> T.StructType:
-    schema = T.StructType()
-    for name, kind in types.items():
-        schema = schema.add(name, kind)
-    return schema
-
-
-LONG_DISTANCE_SCHEMA = _schema(
-    gadm_id="string", gadm_name="string", country="string", polygon_level="integer", **{BAND: "string", FRACTION: "double"},
-    ds="date", country_name="string", alpha_2_code="string", alpha_3_code="string",
-)
-DAILY_SCHEMA = _schema(
+DAILY_SCHEMA = schema_of(
     country="string", country_name="string", ds="date", regions="long", mean_fraction="double", min_fraction="double",
     max_fraction="double", month="date",
 )
-MONTHLY_SCHEMA = _schema(
+MONTHLY_SCHEMA = schema_of(
     country="string", country_name="string", month="date", days="long", regions="long", mean_fraction="double"
 )
 
@@ -108,18 +98,15 @@ def refresh_long_distance(spark: SparkSession, places: Places, rebuild: bool = F
     _, covered = last_load(spark, places.long_distance)
     lake = whole_lake(spark, places)
     if covered is None or rebuild:
-        stored = read_current(spark, places.long_distance, LONG_DISTANCE_SCHEMA, ("ds",))
-        days = touched_days(lake.select("ds").union(stored.select(F.col("ds").cast("string"))))
+        stored = read_days(spark, places.long_distance).select(F.col("ds").cast("string"))
+        days = touched_days(lake.select("ds").union(stored))
     elif latest > covered:
         changed = read_loads(spark, places.lake, ingest.KEY_SCHEMA).filter(F.col("number") > covered).select(*ingest.LAKE_KEY)
         rows = read_stored(spark, places.lake, ingest.LAKE_RECORD_SCHEMA).join(changed.distinct(), [*ingest.LAKE_KEY], "left_semi")
         days = touched_days(rows.select(F.col("ds").cast("string")))
     else:
         return
-    if days:
-        rows = transform.long_distance(lake.filter(F.col("ds").isin([day.isoformat() for day in days])), scan_country_codes(spark, places.countries))
-        keys = spark.createDataFrame([(day,) for day in days], "ds date")
-        replace_keys(rows, keys, places.long_distance, ("ds",), ("country",), source=latest)
+    rebuild_days(lake, scan_country_codes(spark, places.countries), days, places.long_distance, source=latest)
 
 
 def refresh_reports(spark: SparkSession, places: Places) -> None:
@@ -127,7 +114,7 @@ def refresh_reports(spark: SparkSession, places: Places) -> None:
     latest, _ = last_load(spark, places.long_distance)
     day = T.StructType([LONG_DISTANCE_SCHEMA["ds"]])
     days = read_loads(spark, places.long_distance, day).withColumn("month", month_start("ds"))
-    flagship = read_long_distance(spark, places)
+    flagship = read_days(spark, places.long_distance)
     daily = lambda rows: reports.country_daily(rows).withColumn("month", month_start("ds"))
     for path, schema, report in (
         (places.country_daily, DAILY_SCHEMA, daily),
@@ -140,10 +127,6 @@ def refresh_reports(spark: SparkSession, places: Places) -> None:
             replace_keys(report(rows).select(*schema.fieldNames()), months, path, ("month",), source=latest)
 
 
-def read_long_distance(spark: SparkSession, places: Places) -> DataFrame:
-    return read_current(spark, places.long_distance, LONG_DISTANCE_SCHEMA, ("ds",))
-
-
 def read_country_daily(spark: SparkSession, places: Places) -> DataFrame:
     return read_current(spark, places.country_daily, DAILY_SCHEMA, ("month",)).drop("month")
 

@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from homerange.functions.columns import month_start, release_date, strict_date
 from homerange.operators import reports, transform
-from homerange.operators.transform import BAND, FACT_COLUMNS
+from homerange.operators.transform import BAND, FACT_COLUMNS, FRACTION
+from homerange.sinks.loads import read_current, replace_keys
 from homerange.sinks.tables import append_table, read_table_or_empty, replace_partitions
+from homerange.sources.tables import schema_of
 
 FLAGSHIP_COLUMNS = (*FACT_COLUMNS, "country_name", "alpha_2_code", "alpha_3_code")
 MERGE_KEY = ("gadm_id", "ds", BAND)
+LONG_DISTANCE_SCHEMA = schema_of(
+    gadm_id="string", gadm_name="string", country="string", polygon_level="integer", **{BAND: "string", FRACTION: "double"},
+    ds="date", country_name="string", alpha_2_code="string", alpha_3_code="string",
+)
 
 
 def load_long_distance(
@@ -52,28 +58,31 @@ def touched_days(rows: DataFrame) -> list:
     return sorted(r.d for r in days.collect())
 
 
-def replace_days(
-    movement: DataFrame,
-    codes: DataFrame,
-    new_rows: DataFrame,
-    target: str,
-    format: str = "parquet",
-    options: dict[str, str] | None = None,
-) -> list:
-    """Recompute the flagship result for the days in ``new_rows`` and overwrite only those partitions.
+def rebuild_days(movement: DataFrame, codes: DataFrame, days: list, target: str, source: int | None = None) -> None:
+    """Recompute the flagship result for some days and replace what the table at ``target`` has for them.
 
-    The day texts filter the lake scan directly, so Parquet statistics skip
-    row groups of other days. Returns the replaced days.
+    The table is a keyed one, partitioned by day and sorted by country. A day without rows has none afterwards. The day
+    texts filter the lake scan directly, so Parquet statistics skip row groups of other days.
     """
-    days = touched_days(new_rows)
     if not days:
-        return days
-    texts = [d.isoformat() for d in days]
-    result = transform.long_distance(movement.filter(F.col("ds").isin(texts)), codes)
-    replace_partitions(result, target, ("ds",), ("country",), format, options)
+        return
+    result = transform.long_distance(movement.filter(F.col("ds").isin([day.isoformat() for day in days])), codes)
+    keys = movement.sparkSession.createDataFrame([(day,) for day in days], "ds date")
+    replace_keys(result, keys, target, ("ds",), ("country",), source)
+
+
+def replace_days(movement: DataFrame, codes: DataFrame, new_rows: DataFrame, target: str) -> list:
+    """Rebuild the days that ``new_rows`` touch from all of ``movement``; returns these days. Read it with :func:`read_days`."""
+    days = touched_days(new_rows)
+    rebuild_days(movement, codes, days, target)
     return days
 
 
+def read_days(spark: SparkSession, target: str) -> DataFrame:
+    """The long-distance table that :func:`rebuild_days` keeps."""
+    return read_current(spark, target, LONG_DISTANCE_SCHEMA, ("ds",))
+
+
 def upsert_latest_release(spark: SparkSession, incoming: DataFrame, target: str, staging: str) -> None:
     """Merge conformed lake rows into a table keyed by region, day and band.
 

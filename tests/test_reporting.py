@@ -59,13 +59,17 @@ def test_replace_days_equals_full_build(spark, scratch_dir):
     lake, codes = _inputs(spark)
     files = [r.file_name for r in lake.select("file_name").distinct().orderBy(release_date("file_name")).collect()]
     target = _fresh(scratch_dir, "replaced")
-    tables.write_clustered(transform.long_distance(lake.filter(F.col("file_name") == files[0]), codes), target)
-    for name in files[1:]:
+    for name in files:
         seen = lake.filter(F.col("file_name").isin(files[: files.index(name) + 1]))
         reporting.replace_days(seen, codes, lake.filter(F.col("file_name") == name), target)
-    got = reporting.read_by_name(spark, target, COLUMNS).collect()
+    got = reporting.read_days(spark, target).select(*COLUMNS).collect()
     expected = transform.long_distance(lake, codes).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+    # A day whose rows are all gone from the lake leaves the table.
+    day = got[0].ds
+    reporting.replace_days(lake.filter(F.col("ds") != day.isoformat()), codes, lake.filter(F.col("ds") == day.isoformat()), target)
+    left = reporting.read_days(spark, target)
+    assert left.filter(F.col("ds") == day).isEmpty() and left.count() == sum(r.ds != day for r in got)
 
 
 def test_upsert_laws(spark, scratch_dir):

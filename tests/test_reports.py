@@ -127,3 +127,14 @@ def test_a_constant_series_has_no_correlation(spark):
     # 0.1 averaged over one to three regions differs in the last bit only.
     rows = [(0.1, 1.0), (0.30000000000000004 / 3, 2.0), (0.1, 3.0)]
     assert spark.createDataFrame(rows, "x double, y double").agg(pearson("x", "y").alias("r")).first().r is None
+
+
+def test_polygon_levels_are_typed_as_a_reader_would(spark):
+    # Made-up files: white space around a number doesn't matter, white space alone is text.
+    levels = {"a": ["2", " 2", "1\t"], "b": ["2", "2.5 "], "c": ["2", None], "d": ["2", " "], "e": ["", "x"], "f": [None]}
+    rows = [(file, level) for file, texts in levels.items() for level in texts]
+    got = quality.schema_drift_report(spark.createDataFrame(rows, "file_name string, polygon_level string")).collect()
+    assert sorted(map(tuple, got)) == [
+        ("a", "integer", 0, 0), ("b", "double", 0, 1), ("c", "double", 1, 0),
+        ("d", "string", 0, 0), ("e", "string", 1, 0), ("f", "double", 1, 0),
+    ]
