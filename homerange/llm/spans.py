@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, functions as F
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Matches placed in one go. Every step of an aggregate copies what it has gathered, so that must stay small.
+BLOCK = 256
 LABELLED = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -28,8 +30,18 @@ def find_spans(text: Column, pattern: str, hint: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span).cast(SPANS)).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(pieces, none, add)["spans"]
+    def add_block(seen: Column, block: Column) -> Column:
+        start = F.struct(seen["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        joined = lambda placed: F.struct(placed["at"].alias("at"), F.concat(seen["spans"], placed["spans"]).alias("spans"))
+        return F.aggregate(block, start, add, joined)
+
+    def place(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(F.transform(firsts, lambda first: F.slice(pieces, first, BLOCK)), none, add_block)["spans"]
+
+    # As a lambda's argument, the pieces are found only once.
+    spans = F.transform(F.array(pieces), place)[0]
     return F.when(hint, F.filter(spans, lambda span: span["value"].isNotNull())).otherwise(F.array().cast(SPANS))
 
 
