@@ -28,7 +28,7 @@ END_ID = 2
 #: Most ids in one row.
 ROW_IDS = 2048
 #: How many chunks of text and how many words keep their ids in a task's memory.
-CACHED = 300_000
+CACHED = 500_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -72,7 +72,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
         self.words, self.chunks = _Kept(self._word), _Kept(self._chunk)
 
@@ -81,13 +81,21 @@ class Encoder:
         return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
     def _chunk(self, chunk: bytes) -> bytes:
+        if chunk.isalpha():  # ASCII letters alone
+            return self.words[chunk.decode().lower()]
         text = chunk.decode()
-        if PLAIN.fullmatch(text) and not any(token in text for token in self.special):
+        if PLAIN.fullmatch(text):
             return b"".join(map(self.words.__getitem__, WORD.findall(text.lower())))
+        return self._whole(text)
+
+    def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, (text or "").encode().split()))
+    def encode(self, text: bytes) -> bytes:
+        """Ids of a text in UTF-8."""
+        if any(token in text for token in self.special):
+            return self._whole(text.decode())
+        return b"".join(map(self.chunks.__getitem__, text.split()))
 
 
 @cache
@@ -109,8 +117,8 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str | None =
         encoder, part, position = _encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), strict=True):
+                ids = encoder.encode(text.as_py() or b"") + end
                 count = len(ids) // 4
                 for start in range(0, count, ROW_IDS):
                     rows.append((position, doc_id, count, start, ids[4 * start : 4 * (start + ROW_IDS)]))
