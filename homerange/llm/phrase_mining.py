@@ -33,10 +33,10 @@ SCALE = 2_000_000
 #: Size of the bit field of frequent fingerprints. More fingerprints than fit only mean more phrases to count.
 FILTER_BITS = 27
 #: Text looked at in one go; it ends at a piece's end.
-BLOCK_BYTES = 2**21
+BLOCK_BYTES = 2**20
 #: Text per task that counts fingerprints, and fingerprints a task holds before it passes them on.
 SHARD_BYTES = 2**22
-HELD = 3_000_000
+HELD = 1_500_000
 
 SPACE, END = ord(" "), ord("\n")
 #: Lower-cases A to Z, and makes tabs spaces and the ends of pieces line feeds.
@@ -59,11 +59,11 @@ class Block:
         edges = np.flatnonzero(np.diff(inside))
         self.start, self.end = edges[::2], edges[1::2]
         self.piece = np.cumsum(text == END, dtype=np.int32)[self.start]
-        powers, inverses = np.full((2, len(text) + 1), 1, np.uint64)
-        powers[1:], inverses[1:] = BYTE_BASE, pow(BYTE_BASE, -1, 2**64)
-        prefix = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(VALUES[text] * np.cumprod(powers)[:-1], out=prefix[1:])
-        self.words = (prefix[self.end] - prefix[self.start]) * np.cumprod(inverses)[self.start]
+        prefix = np.concatenate([np.zeros(1, np.uint64), VALUES[text]])
+        prefix[1:] *= powers(BYTE_BASE, len(text))
+        np.cumsum(prefix, out=prefix)
+        self.words = prefix[self.end] - prefix[self.start]
+        self.words *= powers(pow(BYTE_BASE, -1, 2**64), len(text))[self.start]
         self.lang = np.uint64(hash_text(lang))
 
     def fingerprints(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +102,13 @@ class Block:
         return b" ".join(self.data[self.start[i] : self.end[i]] for i in range(at, at + size))
 
 
+def powers(base: int, count: int) -> np.ndarray:
+    """The first `count` powers of `base`, modulo 2 to the 64th."""
+    found = np.full(count, base, np.uint64)
+    found[:1] = 1
+    return np.cumprod(found, out=found)
+
+
 def hash_text(text: str) -> int:
     value = 0
     for byte in text.encode():
