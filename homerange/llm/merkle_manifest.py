@@ -23,6 +23,11 @@ RUN = 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: First level of the tree over the sources; no source has as many levels below it.
 TOP = 40
+#: Nodes in one file of a level, and runs up to which a climb sends all of them to every task instead of sorting them.
+FILE_NODES = 200_000
+SENT_RUNS = 50_000
+#: Documents whose climb makes one task.
+CLIMB_LEAVES = 20_000
 
 
 def leaf_hash() -> Column:
@@ -57,7 +62,7 @@ def _run_id(level: Column, at: Column) -> Column:
     return F.shiftleft(level.cast("long"), 56) + at
 
 
-def _write_level(nodes: DataFrame, level: int, path: str) -> DataFrame:
+def _write_level(nodes: DataFrame, level: int, path: str, files: int) -> DataFrame:
     """Store the runs that `nodes` form, and return their hashes as the nodes of the next level.
 
     Nodes have `first` (the place of their tree's first leaf), `size` (how many nodes the tree has at this level),
@@ -73,7 +78,7 @@ def _write_level(nodes: DataFrame, level: int, path: str) -> DataFrame:
         "first", "size", "top", "at", F.sha2(joined, 256).alias("hash"), "hashes",
         _run_id(F.lit(level + 1), F.col("first") + F.col("at")).alias("id"), up.alias("up"), slot.alias("slot"),
     )
-    runs.write.parquet(f"{path}/level={level + 1}")
+    runs.coalesce(files).write.parquet(f"{path}/level={level + 1}")
     return nodes.sparkSession.read.parquet(f"{path}/level={level + 1}").drop("hashes", "id", "up", "slot")
 
 
@@ -91,9 +96,10 @@ def _write_tree(nodes: DataFrame, level: int, path: str) -> DataFrame:
     while True:
         tops.append(nodes.where("size = 1").select("first", F.col("hash").alias("subroot")))
         nodes = nodes.where("size > 1")
-        if nodes.isEmpty():
+        count = nodes.count()
+        if count == 0:
             break
-        nodes, level = _write_level(nodes, level, path), level + 1
+        nodes, level = _write_level(nodes, level, path, count // FILE_NODES + 1), level + 1
     found = tops[0]
     for more in tops[1:]:
         found = found.unionByName(more)
@@ -161,8 +167,9 @@ def verify_documents(spark: SparkSession, path: str, received: DataFrame) -> Dat
     arrived = received.select(F.col("doc_id").cast("long").alias("id"), leaf_hash().alias("hash"))
     arrived = arrived.groupBy("id").agg(F.min("hash").alias("received"))
     leaves = spark.read.parquet(f"{path}/leaves")
-    leaves = stored(leaves.join(arrived, leaves["doc_id"].eqNullSafe(arrived["id"]), "left").drop("id"))
-    runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/runs")
+    tasks = leaves.count() // CLIMB_LEAVES + 1
+    leaves = stored(leaves.join(arrived, leaves["doc_id"].eqNullSafe(arrived["id"]), "left").drop("id").coalesce(tasks))
+    runs = broadcast_if_small(spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/runs"), SENT_RUNS)
     climb = spark.sql(CLIMB_SQL, leaves=leaves, runs=runs)
 
     steps = F.sort_array(F.collect_list(F.when(F.col("step") > 0, F.struct("step", "beside"))))
