@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 import zstandard
 
@@ -37,29 +38,61 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, limit):
 
 def test_strings_with_one_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(repeated_text, "string_hashes", lambda tables, start, end: np.zeros(len(start), np.uint64))
-    data = np.frombuffer(b"abcdabceabcd", np.uint8)
-    found = repeated_text.repeats_of_smaller(data, np.array([0, 4, 8]), np.full(3, 4), np.array([1, 2, 3]))
+    data = np.frombuffer(b"12345678abcd12345678abce12345678abcd", np.uint8)
+    found = repeated_text.repeats_of_smaller(data, np.array([0, 12, 24]), np.full(3, 12), np.array([1, 2, 3]))
     assert found.tolist() == [False, False, True]
 
 
+def test_merge_sort_orders_suffixes_and_joins_equal_ones():
+    random = np.random.default_rng(5)
+    data = random.integers(97, 99, 4000).astype(np.uint8)
+    start = random.integers(0, 3900, 3000)
+    length = random.integers(1, 100, 3000)
+    ids = random.integers(0, 500, 3000)
+    texts = [data[a : a + n].tobytes() for a, n in zip(start, length, strict=True)]
+    order, leader = repeated_text.sort_strings(repeated_text.Strings(data, start, length), ids)
+    assert [texts[i] for i in order] == sorted(set(texts))
+    least = {text: min(i for i, other in zip(ids, texts, strict=True) if other == text) for text in set(texts)}
+    assert [(texts[i], ids[i]) for i in leader] == [(text, least[text]) for text in texts]
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    random = np.random.default_rng(6)
+    make = lambda n: "".join(random.choice(list("abcdefgh"), n))
+    passage, other = make(200), make(80)
+    rows = [(1, passage + make(30)), (None, make(10) + passage), (None, other), (None, make(400) + other), (2, make(9)), (2, make(70) + passage)]
+    found = repeated_text.drop_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [
+        (0, 80, 0), (0, 210, 200), (0, 480, 0), (1, 230, 0), (2, 9, 0), (2, 270, 200),
+    ]
+
+
 def test_strings_around_a_common_phrase_are_spread_over_shards(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "ANCHOR_STRINGS", 2000)
     monkeypatch.setattr(repeated_text, "SAMPLED", 1.0)
     random = np.random.default_rng(4)
     make = lambda n: "".join(random.choice(list("abcdefghijklmnop"), n))
-    text = make(50_000)
-    start, _, anchor = repeated_text.cut_chunks(np.frombuffer(text.encode(), np.uint8), np.zeros(len(text), int))
-    at = start[anchor.argmin()] + repeated_text.LENGTH - repeated_text.ANCHOR
-    phrase = text[at : at + repeated_text.ANCHOR]  # ranks so low that nearly all strings with it have it as their anchor
-    texts = [make(42) + phrase + make(42) for _ in range(3000)]
+    around = lambda phrase, n: [make(34) + phrase + make(34) for _ in range(n)]
+
+    def anchored(phrase: str) -> int:
+        """How many strings around the phrase have one anchor."""
+        text = np.frombuffer("".join(around(phrase, 20)).encode(), np.uint8)
+        start, end, anchor = repeated_text.cut_chunks(text, np.arange(len(text)) // 84)
+        return np.bincount(np.unique(anchor, return_inverse=True)[1], end - start - 49).max()
+
+    texts = around(max((make(repeated_text.ANCHOR) for _ in range(200)), key=anchored), 3000)
     common = repeated_text.common_anchors(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = pd.DataFrame({"key": range(3000), "last": False, "text": texts})
+    (plain,) = repeated_text._blocks([rows])
+    _, _, anchors = repeated_text.cut_chunks(plain.data, plain.row)
+    block = plain._replace(marks=[np.unique(repeated_text._mark(anchors))] * 3000)
 
     def largest_shard(anchors: np.ndarray) -> int:
         strings = np.zeros(50, int)
-        for shard, count, blob in repeated_text._block_rows(list(range(3000)), [(0, t.encode()) for t in texts], 50, anchors):
+        for shard, count, blob in repeated_text._block_rows(block, 50, anchors):
             length = np.frombuffer(zstandard.decompress(blob), repeated_text.HEAD, count)["length"]
             strings[shard] += (length - repeated_text.LENGTH + 1).sum()
         return strings.max()
 
     assert len(common) == 1
-    assert largest_shard(common[:0]) > 100_000 and largest_shard(common) < 5_000
+    assert largest_shard(common) < 5_000 < largest_shard(common[:0])
