@@ -4,7 +4,8 @@ A line that many different documents of a host share is page furniture (menus, n
 are normalised (lower case, outer spaces cut, digits as 0) and hashed; a line is dropped when the
 number of distinct documents that hold it exceeds the host's limit, and a document is rejected
 when most of its words lie in dropped lines. Copies of one document say nothing about furniture: equal
-texts of a host count once, and so do texts that consist almost wholly of the same shared lines.
+texts of a host count once, and so do texts that share lines and have hardly any text of their own. Pages that
+are mostly menu, but have some lines of their own, are distinct documents however small that part is.
 
 Defined cases: null or blank text has no words and fails the base rules; a null host is the host "";
 each row is judged by itself, so repeated rows get equal verdicts; other columns pass through.
@@ -19,8 +20,8 @@ from homerange.llm.words import split_words
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
-#: Share of a text's characters in shared lines from which it counts as a near copy of others.
-COPIED_SHARE = 0.8
+#: Characters outside shared lines up to which a text counts as a near copy of others: about two lines.
+OWN_CHARACTERS = 150
 
 
 def _normalised_lines(text: Column) -> Column:
@@ -40,7 +41,7 @@ def frequent_lines(
 
     The limit is the larger of `min_documents` and `max_share` of the host's distinct documents, so a
     host's list is at most 1/`max_share` times as long as its average document. A document is known by its
-    whole text, whatever lines it shares. Only near copies, which have hardly any text but shared
+    whole text, whatever lines it shares. Only near copies, with at most `OWN_CHARACTERS` outside shared
     lines, are known by the smallest hash of those.
     """
     lines = documents.select(_host(host).alias("host"), _normalised_lines(F.col("text")).alias("lines"))
@@ -54,7 +55,7 @@ def frequent_lines(
         each.join(broadcast_if_small(shared), ["host", "line"])
         .groupBy("host", "body", "whole")
         .agg(F.sum("size").alias("size"), F.min("line").alias("least"), F.collect_list("line").alias("lines"))
-        .withColumn("copy", F.col("size") >= COPIED_SHARE * F.col("whole"))
+        .withColumn("copy", F.col("whole") - F.col("size") <= OWN_CHARACTERS)
     )
     known = F.struct("copy", F.when(F.col("copy"), F.col("least")).otherwise(F.col("body")).alias("key"))
     counted = (
