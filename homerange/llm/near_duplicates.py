@@ -216,7 +216,19 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of every group, unchanged."""
-    groups = near_duplicate_groups(documents, size, percent)
-    dropped = stored(groups.where("NOT kept").select("doc_id"))
-    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns)
+    """One document of every group, unchanged.
+
+    Rows without an id are known by their text and stay only if no copy has an id. Of repeated rows, with one id
+    and one text, one stays.
+    """
+    unnamed = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = documents.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = near_duplicate_groups(keyed.select(F.col("__key").alias("doc_id"), "text"), size, percent)
+    dropped = stored(groups.where("NOT kept").select(F.col("doc_id").alias("__key")).distinct())
+    kept = keyed.join(broadcast_if_small(dropped), "__key", "left_anti")
+    repeated = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("__key")))
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        copies = kept.join(repeated, "__key", "left_semi").withColumn("__text", F.xxhash64("text"))
+        kept = kept.join(repeated, "__key", "left_anti").unionByName(copies.dropDuplicates(["__key", "__text"]).drop("__text"))
+    return kept.select(documents.columns)
