@@ -6,7 +6,8 @@ A byte goes if it lies in a string of `LENGTH` bytes that also starts in a docum
    their anchor, so a text falls into short overlapping chunks, one for each anchor. Equal strings have equal anchors.
 2. Short marks of the anchors are exchanged first. Only chunks whose anchor occurs in two documents can hold a
    repeated string; the text of all others is never sent.
-3. The remaining chunks meet in shards, by anchor. There a merge sort brings equal strings together. It compares two
+3. The remaining chunks meet in shards, by anchor. There a merge sort brings equal strings together; strings whose hash
+   no other document has are left out, as they have no equals. It compares two
    suffixes by a binary search for their common extension on prefix polynomial hashes. The sorted order and all equal
    strings are then checked byte for byte, so no collision of hashes can change the result.
 4. Whole chunks are sorted first. Single strings are sorted only for anchors with different surroundings.
@@ -68,19 +69,21 @@ def string_hashes(tables: tuple[np.ndarray, np.ndarray], start: np.ndarray, end:
 
 def words_at_all_places(data: np.ndarray) -> np.ndarray:
     """For each place the next eight bytes as one number that sorts like them; zeros follow the end."""
-    padded = np.concatenate([data, np.zeros(128, np.uint8)])
-    words = np.zeros(len(padded) - 7, np.uint64)
-    for i in range(8):
-        words = words << np.uint64(8) | padded[i : len(words) + i]
+    words = np.concatenate([data, np.zeros(128, np.uint8)])
+    for size in (1, 2, 4):
+        wide = words[:-size].astype(f"u{2 * size}")
+        wide <<= 8 * size
+        wide |= words[size:]
+        words = wide
     return words
 
 
 class Strings:
     """Substrings of `data`, compared by prefix hashes or byte for byte."""
 
-    def __init__(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> None:
-        self.data, self.start, self.length = data, start, length
-        self.words, self.hashes = words_at_all_places(data), prefix_hashes(data)
+    def __init__(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, hashes: tuple[np.ndarray, np.ndarray] | None = None) -> None:
+        self.data, self.start, self.length = data, start.astype(np.int64), length.astype(np.int64)
+        self.words, self.hashes = words_at_all_places(data), hashes or prefix_hashes(data)
 
     def _word(self, strings: np.ndarray, at: int) -> np.ndarray:
         valid = np.clip(self.length[strings] - at, 0, 8)
@@ -148,15 +151,36 @@ def sort_strings(strings: Strings, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, leader
 
 
+def _possible_repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Indices of the strings whose hash also belongs to a string with another id."""
+    order = np.argsort(hashes)
+    sorted_hashes, sorted_ids = hashes[order], ids[order]
+    first = np.flatnonzero(np.concatenate([[True], sorted_hashes[1:] != sorted_hashes[:-1]]))
+    several = np.minimum.reduceat(sorted_ids, first) != np.maximum.reduceat(sorted_ids, first)
+    return np.sort(order[np.repeat(several, np.diff(first, append=len(order)))])
+
+
 def repeats_of_smaller(data: np.ndarray, start: np.ndarray, length: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which strings of `data` are equal to one with a smaller id."""
-    strings = Strings(data, start.astype(np.int64), length.astype(np.int64))
+    """Which strings of `data` are equal to one with a smaller id.
+
+    Equal strings have equal hashes, so only strings that share theirs with another id are sorted and compared.
+    """
+    repeated = np.zeros(len(ids), bool)
+    if len(ids):
+        tables = prefix_hashes(data)
+        chosen = _possible_repeats(string_hashes(tables, start, start + length), ids)
+        if len(chosen):
+            repeated[chosen] = _repeats_among(Strings(data, start[chosen], length[chosen], tables), ids[chosen])
+    return repeated
+
+
+def _repeats_among(strings: Strings, ids: np.ndarray) -> np.ndarray:
     order, leader = sort_strings(strings, ids)
     follower = np.flatnonzero(leader != np.arange(len(ids)))
     if (strings.checked_order(order[:-1], order[1:]) < 0).all() and not strings.checked_order(follower, leader[follower]).any():
         return ids > ids[leader]
     least: dict[bytes, int] = {}  # different strings with one hash: decide by their bytes
-    texts = [data[a : a + n].tobytes() for a, n in zip(start, length, strict=True)]
+    texts = [strings.data[a : a + n].tobytes() for a, n in zip(strings.start, strings.length, strict=True)]
     for text, i in zip(texts, ids, strict=True):
         least[text] = min(i, least.get(text, i))
     return ids > np.array([least[text] for text in texts], np.int64)
@@ -231,7 +255,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
         for key, last, text, found in zip(batch["key"], batch["last"], batch["text"], shared, strict=True):
             data = (text or "").encode("utf-8", "surrogatepass")
             body = zlib.crc32(data)
-            known = np.frombuffer(b"".join(found) if found is not None else b"", np.uint32)
+            known = np.frombuffer(found or b"", np.uint32)
             for at in range(0, max(len(data) - LENGTH + 1, 0), BLOCK_BYTES):
                 part = data[at : at + BLOCK_BYTES + LENGTH - 1]
                 if size and size + len(part) > BLOCK_BYTES + LENGTH:
@@ -269,27 +293,36 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(shard[part[0]]), part
 
 
+def _pack_marks(key: np.ndarray, mark: np.ndarray) -> bytes:
+    return zstandard.compress(np.diff(key, prepend=0).tobytes() + mark.tobytes(), 1)
+
+
+def _unpack_marks(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    keys, marks = [], []
+    for count, blob in zip(rows["count"], rows["marks"], strict=True):
+        packed = zstandard.decompress(blob)
+        keys.append(np.cumsum(np.frombuffer(packed, np.int64, count)))
+        marks.append(np.frombuffer(packed, np.uint32, count, 8 * count))
+    return np.concatenate(keys), np.concatenate(marks)
+
+
 def shared_anchors(texts: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
-    """(key, marks): for each row key the marks of its anchors that another document has too, but for common ones."""
+    """(key, marks): for each row key the marks of its anchors that another document has too, but for common ones.
+
+    Marks are compared in shards by anchor and return in shards by key. Both ways many texts share a row, so that the
+    number of rows doesn't depend on how many shards a text's anchors lie in.
+    """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(batches):
             start, _, anchor = cut_chunks(block.data, block.row)
             rare = ~np.isin(anchor, common)
             keys, anchor = block.rows["key"][block.row[start[rare]]], anchor[rare]
-            sent = []
-            for shard, part in _by_shard(_shard(anchor, shards)):
-                packed = np.diff(keys[part], prepend=0).tobytes() + _mark(anchor[part]).tobytes()
-                sent.append((shard, len(part), zstandard.compress(packed, 1)))
+            sent = [(shard, len(part), _pack_marks(keys[part], _mark(anchor[part]))) for shard, part in _by_shard(_shard(anchor, shards))]
             yield pd.DataFrame(sent, columns=["shard", "count", "marks"])
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        keys, marks = [], []
-        for count, blob in zip(shard["count"], shard["marks"], strict=True):
-            packed = zstandard.decompress(blob)
-            keys.append(np.cumsum(np.frombuffer(packed, np.int64, count)))
-            marks.append(np.frombuffer(packed, np.uint32, count, 8 * count))
-        key, mark = np.concatenate(keys), np.concatenate(marks)
+        key, mark = _unpack_marks(shard)
         order = np.argsort(mark, kind="stable")
         key, mark = key[order], mark[order]
         first = np.flatnonzero(np.diff(mark, prepend=mark[0] ^ 1))
@@ -297,14 +330,21 @@ def shared_anchors(texts: DataFrame, shards: int, common: np.ndarray) -> DataFra
         chosen = np.repeat(shared, np.diff(first, append=len(key)))
         key, mark = key[chosen], mark[chosen]
         order = np.argsort(key, kind="stable")
+        key, mark = key[order], mark[order]
+        found = [(home, len(part), _pack_marks(key[part], mark[part])) for home, part in _by_shard(_spread(key.astype(np.uint64)) % shards)]
+        return pd.DataFrame(found, columns=["home", "count", "marks"])
+
+    def gather(home: pd.DataFrame) -> pd.DataFrame:
+        key, mark = _unpack_marks(home)
+        order = np.argsort(key, kind="stable")
         key, packed = key[order], mark[order].tobytes()
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]]) if len(key) else np.zeros(1, int)
+        edges = np.concatenate([np.flatnonzero(np.diff(key, prepend=key[0] ^ 1)), [len(key)]])
         found = [packed[4 * a : 4 * b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
         return pd.DataFrame({"key": key[edges[:-1]], "marks": found})
 
     sent = texts.mapInPandas(send, "shard long, count int, marks binary")
-    found = sent.groupBy("shard").applyInPandas(compare, "key long, marks binary")
-    return found.groupBy("key").agg(F.collect_list("marks").alias("marks"))
+    found = sent.groupBy("shard").applyInPandas(compare, "home long, count int, marks binary")
+    return found.groupBy("home").applyInPandas(gather, "key long, marks binary")
 
 
 def _shared_chunks(block: Block, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -43,6 +43,28 @@ def test_strings_with_one_hash_are_told_apart(monkeypatch):
     assert found.tolist() == [False, False, True]
 
 
+def test_only_strings_that_can_repeat_are_sorted(monkeypatch):
+    sizes, sort = [], repeated_text.sort_strings
+    monkeypatch.setattr(repeated_text, "sort_strings", lambda strings, ids: sizes.append(len(ids)) or sort(strings, ids))
+    data = np.random.default_rng(2).integers(97, 123, 5000).astype(np.uint8)
+    data[4000:4100] = data[:100]
+    start, ids = np.arange(0, 5000, 50), np.arange(100) // 2
+    found = repeated_text.repeats_of_smaller(data, start, np.full(100, 50), ids)
+    assert np.flatnonzero(found).tolist() == [80, 81]
+    assert sizes == [4]
+
+
+def test_shared_anchors_come_in_one_row_per_text(spark):
+    random = np.random.default_rng(3)
+    passage = "".join(random.choice(list("abcdefgh"), 2000))
+    texts = spark.createDataFrame([(i, False, passage) for i in range(20)], "key long, last boolean, text string").repartition(4)
+    found = repeated_text.shared_anchors(texts, 16, np.zeros(0, np.int64)).collect()
+    data = np.frombuffer(passage.encode(), np.uint8)
+    marks = repeated_text._mark(repeated_text.cut_chunks(data, np.zeros(2000, np.int8))[2])
+    assert sorted(row.key for row in found) == list(range(20))
+    assert all(set(np.frombuffer(row.marks, np.uint32)) == set(marks) for row in found)
+
+
 def test_merge_sort_orders_suffixes_and_joins_equal_ones():
     random = np.random.default_rng(5)
     data = random.integers(97, 99, 4000).astype(np.uint8)
