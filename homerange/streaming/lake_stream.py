@@ -4,7 +4,7 @@ Every job reads new files with the Structured Streaming file source and a
 fixed schema; the checkpoint records which files were processed, so a
 stop and restart neither loses nor repeats a file. Each micro-batch is
 handled by ``foreachBatch`` with idempotent writes (dynamic partition
-overwrite keyed by day, or by archive and member), so a batch replayed
+overwrite keyed by day, by batch, or by archive and member), so a batch replayed
 after a failure leaves the same tables. ``trigger(availableNow=True)``
 processes everything that has landed and stops, which suits a scheduled
 run; pass ``available_now=False`` to keep the query running.
@@ -23,6 +23,12 @@ from homerange.plans import ingest
 from homerange.plans.reporting import touched_days
 from homerange.sinks.tables import read_table_or_empty, replace_partitions
 from homerange.sources.lake import LAKE_SCHEMA
+from homerange.sources.tables import schema_of
+
+FACT_TYPES = {
+    "gadm_id": "string", "gadm_name": "string", "country": "string", "polygon_level": "integer",
+    transform.BAND: "string", transform.FRACTION: "double", "ds": "date",
+}
 
 ARCHIVE_SCHEMA = T.StructType(
     [
@@ -117,15 +123,26 @@ def stream_dedupe_facts(
 ):
     """Emit each distinct typed lake row once, however often and however late it repeats.
 
-    Streaming ``dropDuplicates`` keeps every emitted row's key in the state
-    store, spread over the shuffle partitions by key; with many distinct
-    rows use the RocksDB state store provider. The Parquet file sink
-    commits each batch in its own log, so a restart emits nothing twice.
+    Each batch of new files is compared with what earlier batches have written for its days, so no
+    row has to stay in memory between batches. A batch owns the partition ``batch=<number>`` of
+    ``target``; replayed after a failure, it writes the same rows there again.
     """
-    typed = transform.conform_schema(_lake_stream(spark, landing, max_files_per_trigger))
-    distinct = typed.select(*transform.FACT_COLUMNS).dropDuplicates(list(transform.FACT_COLUMNS))
-    writer = distinct.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    known_schema = schema_of(**FACT_TYPES, batch="long")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        days = touched_days(batch)
+        if not days:
+            return
+        number = F.lit(batch_id).cast("long")
+        known = read_table_or_empty(spark, target, known_schema).filter((F.col("batch") < number) & F.col("ds").isin(days))
+        typed = transform.conform_schema(batch).select(*transform.FACT_COLUMNS).withColumn("batch", number)
+        rows = typed.unionByName(known).repartition(*transform.FACT_COLUMNS)
+        first = rows.groupBy(*transform.FACT_COLUMNS).agg(F.min("batch").alias("batch"))
+        # Sorted by day, files let later batches skip the days that they don't touch.
+        fresh = first.filter(F.col("batch") == number).drop("batch").sortWithinPartitions("ds")
+        fresh.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    return _run(_lake_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(emit), checkpoint, available_now)
 
 
 def ingest_archives_stream(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homerange.operators import quality, reports, transform
 from homerange.plans import ingest
 from homerange.plans.reporting import FLAGSHIP_COLUMNS, read_by_name
-from homerange.sources.lake import LAKE_COLUMNS
+from homerange.sources.lake import LAKE_COLUMNS, LAKE_SCHEMA
 from homerange.sources.tables import read_table
 from homerange.streaming import lake_stream
 from conftest import assert_same_rows, data_root
@@ -89,3 +89,16 @@ def test_archive_stream_skips_ledgered_names_and_restarts(spark, scratch_dir):
     names = {r.file_name for r in spark.read.parquet(paths.ledger).collect()}
     assert {r.archive for r in got.select("archive").distinct().collect()} <= names
     assert got.filter(F.col("archive").isin(*[r.file_name for r in ledgered.collect()])).count() == 0
+
+
+def test_distinct_rows_are_emitted_once_without_state(spark, scratch_dir):
+    root = tempfile.mkdtemp(prefix="distinct-", dir=scratch_dir)
+    landing, target, checkpoint = (os.path.join(root, n) for n in ("landing", "target", "checkpoint"))
+    row = ("AAA.1_1", "North", None, "2", "100+", 0.5, "2024-01-01", "movement-distribution-2024-01-08-000.csv")
+    other = (*row[:5], 0.25, "2024-01-02", row[7])
+    for rows in ([row, row], [row, other], [other]):
+        spark.createDataFrame(rows, LAKE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        lake_stream.stream_dedupe_facts(spark, landing, target, checkpoint)
+    got = [(r.gadm_id, r[transform.FRACTION], str(r.ds)) for r in read_by_name(spark, target, transform.FACT_COLUMNS).collect()]
+    assert sorted(got) == [("AAA.1_1", 0.25, "2024-01-02"), ("AAA.1_1", 0.5, "2024-01-01")]
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
