@@ -29,19 +29,18 @@ _INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 def duplicate_keys_report(conformed: DataFrame) -> DataFrame:
     """Region-day-band keys with more than one row; one distinct fraction means exact repeats.
 
-    Rows are first counted per (key, fraction, file); partial aggregation
-    collapses repeated rows on each map task, so even a key whose copies
-    hold a large share of the lake arrives at its reducer as a few counted
-    rows. The distinct counts then run on those.
+    Keys are counted first, with little more than the keys shuffled. Only the rows of repeated keys, mostly a small
+    part of the lake, are then counted per (key, fraction, file) for the distinct counts.
     """
     keys = ["gadm_id", "ds", BAND]
-    counted = conformed.groupBy(*keys, FRACTION, "file_name").agg(F.count(F.lit(1)).alias("n"))
-    grouped = counted.groupBy(*keys).agg(
+    repeated = conformed.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
+    rows = conformed.select(*keys, FRACTION, "file_name").join(repeated.hint("shuffle_hash"), keys, "left_semi")
+    counted = rows.groupBy(*keys, FRACTION, "file_name").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(*keys).agg(
         F.sum("n").alias("rows"),
         F.countDistinct(FRACTION).alias("distinct_fractions"),
         F.countDistinct("file_name").alias("files"),
     )
-    return grouped.filter(F.col("rows") > 1)
 
 
 def unmatched_countries(movement: DataFrame, codes: DataFrame) -> DataFrame:
