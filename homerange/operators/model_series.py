@@ -23,6 +23,8 @@ def model_series(conformed: DataFrame, directory: DataFrame, population: DataFra
     # Rows without a release date are older than all others.
     release = F.coalesce(release_date("file_name"), F.lit("0001-01-01").cast("date")).alias("release")
     rows = conformed.filter(F.col(BAND).isin(*BANDS)).select("gadm_id", "ds", BAND, release, FRACTION)
+    # All steps below group by region and day or finer, so this is the only time that the rows are shuffled.
+    rows = rows.repartition("gadm_id", "ds")
     values = rows.distinct().groupBy("gadm_id", "ds", BAND, "release").agg(F.avg(FRACTION).alias("fraction"))
     current = [F.max_by(F.when(F.col(BAND) == band, F.col("fraction")), F.when(F.col(BAND) == band, F.col("release"))).alias(name) for band, name in BAND_COLUMNS.items()]
     mobility = values.groupBy("gadm_id", "ds").agg(*current)

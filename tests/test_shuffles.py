@@ -18,3 +18,11 @@ def _lake(spark):
 def test_distinct_counts_see_only_rows_of_repeated_keys(spark):
     plan = _plan(quality.duplicate_keys_report(_lake(spark)))
     assert plan.index("Expand") < plan.index("LeftSemi")
+
+
+def test_model_series_shuffle_rows_once(spark):
+    directory = spark.createDataFrame([("AAA.1_1", "North", "AAA")], "gadm_id string, gadm_name string, country string")
+    population = spark.createDataFrame([("AAA.1_1", 5)], "gadm_id string, population long")
+    levels = spark.createDataFrame([], "gadm_id string, ds date, indicator string, value double")
+    plan = _plan(model_series.model_series(_lake(spark), directory, population, levels))
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and transform.BAND in line.split("ENSURE")[0]]
