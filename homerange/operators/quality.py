@@ -243,8 +243,12 @@ def restatement_changes(conformed: DataFrame) -> DataFrame:
 
 
 def dedupe_facts(conformed: DataFrame) -> DataFrame:
-    """One row per distinct combination of the seven typed columns."""
-    return conformed.select(*FACT_COLUMNS).distinct()
+    """One row per distinct combination of the seven typed columns.
+
+    Most rows are distinct, so collapsing them before the shuffle would only
+    fill a task's memory with its whole share of the lake.
+    """
+    return conformed.select(*FACT_COLUMNS).repartition(*FACT_COLUMNS).distinct()
 
 
 def validate_country_codes(codes: DataFrame) -> DataFrame:

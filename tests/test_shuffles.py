@@ -26,3 +26,7 @@ def test_model_series_shuffle_rows_once(spark):
     levels = spark.createDataFrame([], "gadm_id string, ds date, indicator string, value double")
     plan = _plan(model_series.model_series(_lake(spark), directory, population, levels))
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and transform.BAND in line.split("ENSURE")[0]]
+def test_distinct_facts_fill_no_memory_before_the_shuffle(spark):
+    plan = _plan(quality.dedupe_facts(_lake(spark)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
