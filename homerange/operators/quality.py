@@ -61,12 +61,11 @@ def unmatched_countries(movement: DataFrame, codes: DataFrame) -> DataFrame:
 def band_sum_check(conformed: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Region-days of a release whose band set is incomplete or whose fractions do not sum to one.
 
-    Exact repeats are removed first with an aggregation over all columns,
-    whose map-side step collapses copies before anything is shuffled; the
-    per-(file, region, day) sums then run on the distinct rows.
+    Rows are shuffled once, by file, region and day. Exact repeats are then
+    removed and the distinct rows summed where they are.
     """
     keys = ["file_name", "gadm_id", "ds"]
-    rows = conformed.filter(F.col(BAND).isin(*BANDS)).dropDuplicates()
+    rows = conformed.filter(F.col(BAND).isin(*BANDS)).repartition(*keys).dropDuplicates()
     grouped = rows.groupBy(*keys).agg(
         F.countDistinct(BAND).cast("int").alias("bands"),
         F.sum(FRACTION).alias("fraction_sum"),

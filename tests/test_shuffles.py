@@ -30,3 +30,7 @@ def test_distinct_facts_fill_no_memory_before_the_shuffle(spark):
     plan = _plan(quality.dedupe_facts(_lake(spark)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+
+
+def test_band_sums_shuffle_rows_once(spark):
+    assert _plan(quality.band_sum_check(_lake(spark))).count("Exchange hashpartitioning") == 1
