@@ -20,6 +20,8 @@ from homerange.operators.reports import BAND_COLUMNS
 from homerange.operators.transform import BAND, FRACTION
 
 FEATURES = tuple(BAND_COLUMNS[b] for b in BANDS)
+#: Cell sizes tried for the neighbour search, each half of the one before.
+CELL_SIZES = 16
 
 
 def region_profiles(conformed: DataFrame) -> DataFrame:
@@ -148,8 +150,9 @@ def similar_regions(profiles: DataFrame, k: int = 5, initial_radius: float | Non
     which hold every profile within distance r. A group whose nearby groups
     hold at least ``k`` regions closer than r is answered exactly; the rest
     are searched again with r doubled until r exceeds the spread of all
-    profiles. The first r is chosen so that a cell holds about ``k``
-    profiles on average, unless ``initial_radius`` is given. Ties in
+    profiles. The first r is chosen so that a profile shares its cell with
+    about ``k`` others, wherever profiles crowd, unless ``initial_radius``
+    is given. Ties in
     distance go to the smaller neighbour id.
     """
     data = profiles.select("gadm_id", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
@@ -181,6 +184,20 @@ def similar_regions(profiles: DataFrame, k: int = 5, initial_radius: float | Non
     return ranked.select("gadm_id", F.col("rank").cast("int"), "neighbor_id", "distance")
 
 
+def crowding_radius(groups: DataFrame, widest: float, k: int) -> float:
+    """The largest cell size at which a profile shares its cell with at most ``k`` others on average.
+
+    Tried are ``widest``, its half, its quarter and so on. The average is taken over profiles, not over
+    cells, so that empty space between crowds doesn't count.
+    """
+    sizes = F.explode(F.array(*[F.lit(widest / 2**i) for i in range(CELL_SIZES)]))
+    placed = groups.select(*FEATURES, sizes.alias("size"))
+    cells = placed.groupBy("size", *[F.floor(F.col(c) / F.col("size")).alias(f"g_{c}") for c in FEATURES]).count()
+    shared = cells.groupBy("size").agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("profiles"))
+    found = shared.agg(F.max(F.when(F.col("profiles") <= k + 1, F.col("size"))), F.min("size")).first()
+    return found[0] or found[1]
+
+
 def _nearest_other_groups(
     groups: DataFrame, heads: DataFrame, k: int, initial_radius: float | None
 ) -> DataFrame | None:
@@ -200,8 +217,7 @@ def _nearest_other_groups(
         return None
     spans = [float(bounds[f"hi_{c}"] - bounds[f"lo_{c}"]) for c in FEATURES]
     diameter = math.sqrt(sum(s * s for s in spans))
-    radius = max(spans) * (min(k, g - 1) / g) ** (1.0 / len(FEATURES))
-    radius = max(initial_radius or radius, 1e-9)
+    radius = max(initial_radius or crowding_radius(groups, max(spans), k), 1e-9)
     offsets = F.array(
         *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in itertools.product((-1, 0, 1), repeat=4)]
     )

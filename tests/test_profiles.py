@@ -144,3 +144,10 @@ def test_similar_regions_with_a_large_group_of_copies(spark):
             assert [r[0] for r in rows] == list(range(1, k + 1))
             assert [r[1] for r in rows] == [n for _, n in best], p[0]
             assert all(math.isclose(r[2], b, abs_tol=1e-12) for r, (b, _) in zip(rows, best))
+
+
+def test_first_search_cells_are_small_where_profiles_crowd(spark):
+    crowd = [(f"r{i}", *((i // 8**j % 8) / 1e4 for j in range(3)), 0.0) for i in range(512)]
+    columns = ", ".join(f"{name} double" for name in profiles.FEATURES)
+    groups = spark.createDataFrame([*crowd, ("far", 1.0, 1.0, 1.0, 1.0)], f"gid string, {columns}")
+    assert profiles.crowding_radius(groups, 1.0, 5) < 3e-4
