@@ -36,7 +36,7 @@ def personal_data_masks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in padded sequences of one length."""
-    return packing.packed_sequences(packing.pack_pieces(packing.cut_documents(docs), packing.group_count(docs)))
+    return packing.pack_sequences(packing.cut_documents(docs), packing.group_count(docs))
 
 
 STAGES = [

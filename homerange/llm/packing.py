@@ -19,7 +19,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, GroupedData, functions as F, types as T
 from tokenizers import Tokenizer
 
 LENGTH = 1024
@@ -90,31 +90,53 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def pack_pieces(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces with the columns doc_id and length."""
+def _packed(group: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The pieces of one group with `sequence_id` and `offset` in place of `__group`."""
+    bins, offsets = first_fit_decreasing(group["length"].to_numpy(), length)
+    return group.assign(sequence_id=(group["__group"] * 2**32) + bins, offset=offsets).drop(columns="__group")
+
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = first_fit_decreasing(group["length"].to_numpy(), length)
-        return group.assign(sequence_id=(group["__group"] * 2**32) + bins, offset=offsets).drop(columns="__group")
+def _in_groups(pieces: DataFrame, groups: int) -> GroupedData:
+    return pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).groupBy("__group")
 
+
+def pack_pieces(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
+    """Add `sequence_id` and `offset` to pieces with the columns doc_id and length."""
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    grouped = pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
-    return grouped.groupBy("__group").applyInPandas(pack, schema)
+    return _in_groups(pieces, groups).applyInPandas(lambda group: _packed(group, length), schema)
 
 
 def group_count(documents: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
     return documents.count() // group_documents + 1
 
 
+SEQUENCES = "sequence_id long, ids binary, pieces array<struct<offset: long, length: long, doc_id: long, start: long>>"
+
+
+def _sequences(packed: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The padded sequences that packed pieces form; all pieces of a sequence must be there."""
+    found: dict[int, tuple[list, list]] = {}
+    columns = ("sequence_id", "offset", "length", "doc_id", "start", "ids")
+    for sequence, offset, size, doc_id, start, ids in packed.sort_values("offset")[list(columns)].itertuples(index=False):
+        texts, places = found.setdefault(sequence, ([], []))
+        texts.append(ids)
+        places.append((offset, size, None if pd.isna(doc_id) else int(doc_id), start))
+    rows = []
+    for sequence, (texts, places) in found.items():
+        ids = b"".join(texts)
+        rows.append((sequence, ids + END_ID.to_bytes(4, "little") * (length - len(ids) // 4), places))
+    return pd.DataFrame(rows, columns=["sequence_id", "ids", "pieces"])
+
+
 def packed_sequences(packed: DataFrame, length: int = LENGTH) -> DataFrame:
     """(sequence_id, ids, pieces): the sequences themselves, for pieces that carry their ids.
 
     Sequences are padded with the end id to `length`. `pieces` tells whose ids lie where: the offset in the
     sequence, the number of ids, their document and where in it they start.
     """
-    piece = F.struct("offset", "length", "doc_id", "start", "ids")
-    joined = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n"))
-    padding = F.expr(f"unhex(repeat('{END_ID.to_bytes(4, 'little').hex()}', int({length} - n)))")
-    hexadecimal = F.array_join(F.transform("pieces", lambda x: F.hex(x["ids"])), "")
-    places = F.transform("pieces", lambda x: x.dropFields("ids"))
-    return joined.select("sequence_id", F.concat(F.unhex(hexadecimal), padding).alias("ids"), places.alias("pieces"))
+    return packed.groupBy(F.shiftright("sequence_id", 32)).applyInPandas(lambda group: _sequences(group, length), SEQUENCES)
+
+
+def pack_sequences(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
+    """What `packed_sequences` returns for the result of `pack_pieces`; the ids are shuffled only once."""
+    return _in_groups(pieces, groups).applyInPandas(lambda group: _sequences(_packed(group, length), length), SEQUENCES)
