@@ -23,6 +23,8 @@ from homerange.sources.tables import schema_of
 
 FLAGSHIP_COLUMNS = (*FACT_COLUMNS, "country_name", "alpha_2_code", "alpha_3_code")
 MERGE_KEY = ("gadm_id", "ds", BAND)
+#: Parts by region in which a day is merged.
+DAY_PARTS = 64
 LONG_DISTANCE_SCHEMA = schema_of(
     gadm_id="string", gadm_name="string", country="string", polygon_level="integer", **{BAND: "string", FRACTION: "double"},
     ds="date", country_name="string", alpha_2_code="string", alpha_3_code="string",
@@ -54,7 +56,8 @@ def touched_days(rows: DataFrame) -> list:
     A release covers a bounded span of calendar days, so the list reaching
     the Spark driver is small whatever the number of rows.
     """
-    days = rows.select(strict_date("ds").alias("d")).filter(F.col("d").isNotNull()).distinct()
+    texts = rows.select("ds").distinct()  # few, so that parsing them costs nothing
+    days = texts.select(strict_date("ds").alias("d")).filter(F.col("d").isNotNull()).distinct()
     return sorted(r.d for r in days.collect())
 
 
@@ -83,15 +86,31 @@ def read_days(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target, LONG_DISTANCE_SCHEMA, ("ds",))
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """The latest release's row for each region, day and band.
+
+    Rows are shuffled before they are compared: hardly any two share a key, so comparing them earlier would
+    only sort the whole input once more. The result is in the order of the days.
+    """
+    part = F.pmod(F.xxhash64("gadm_id"), F.lit(DAY_PARTS)).alias("_part")
+    dealt = rows.select("*", part).repartition("ds", "_part")
+    others = [c for c in rows.columns if c not in MERGE_KEY and c != "file_name"]
+    ranked = F.struct(release_date("file_name").alias("r"), "file_name", *others)
+    merged = dealt.groupBy("ds", "gadm_id", BAND, "_part").agg(F.max(ranked).alias("w"))
+    return merged.select(*MERGE_KEY, *[F.col(f"w.{c}").alias(c) for c in ("file_name", *others)])
+
+
 def upsert_latest_release(spark: SparkSession, incoming: DataFrame, target: str, staging: str) -> None:
     """Merge conformed lake rows into a table keyed by region, day and band.
 
     Per key the row of the latest release wins (ties broken by file name,
     then by the remaining values, so the choice does not depend on arrival
     order); exact repeats collapse. Only the day partitions present in
-    ``incoming`` are read, merged, staged in ``staging`` (a new folder per
-    run) and written back; all other days stay untouched. Merging the same
-    rows again changes nothing.
+    ``incoming`` are read, merged and written; all other days stay
+    untouched. Where these days have rows already, the merged ones are
+    first staged in ``staging`` (a new folder per run), so that a write
+    that stops half-way loses nothing. Merging the same rows again changes
+    nothing.
     """
     schema = incoming.select(*FACT_COLUMNS, "file_name").schema
     days = touched_days(incoming.select(F.col("ds").cast("string").alias("ds")))
@@ -99,12 +118,12 @@ def upsert_latest_release(spark: SparkSession, incoming: DataFrame, target: str,
         return
     existing = read_table_or_empty(spark, target, schema).filter(F.col("ds").isin(days))
     both = existing.select(*schema.fieldNames()).unionByName(incoming.select(*schema.fieldNames()))
-    others = [c for c in schema.fieldNames() if c not in MERGE_KEY and c != "file_name"]
-    ranked = F.struct(release_date("file_name").alias("r"), "file_name", *others)
-    merged = both.groupBy(*MERGE_KEY).agg(F.max(ranked).alias("w"))
-    merged = merged.select(*MERGE_KEY, *[F.col(f"w.{c}").alias(c) for c in ("file_name", *others)])
-    merged.select(*schema.fieldNames()).write.mode("errorifexists").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), target, ("ds",))
+    merged = latest_rows(both).select(*schema.fieldNames())
+    if not existing.isEmpty():
+        # Small files of one day each are read in small tasks.
+        merged.write.mode("errorifexists").partitionBy("ds").parquet(staging)
+        merged = spark.read.schema(schema).parquet(staging)
+    replace_partitions(merged, target, ("ds",))
 
 
 def month_end_reports(long_distance: DataFrame, daily_target: str, monthly_target: str) -> None:

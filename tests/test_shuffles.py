@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from homerange.operators import model_series, quality, transform
+from homerange.plans import reporting
 from homerange.sources.lake import LAKE_SCHEMA
 
 
@@ -34,3 +35,9 @@ def test_distinct_facts_fill_no_memory_before_the_shuffle(spark):
 
 def test_band_sums_shuffle_rows_once(spark):
     assert _plan(quality.band_sum_check(_lake(spark))).count("Exchange hashpartitioning") == 1
+
+
+def test_releases_are_compared_after_one_shuffle(spark):
+    plan = _plan(reporting.latest_rows(_lake(spark)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("SortAggregate") < plan.index("Exchange hashpartitioning")
