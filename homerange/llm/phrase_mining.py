@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,9 @@ SPACE, END = ord(" "), ord("\n")
 CLEAN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9
 )
+#: Groups in which phrases are added up, and distinct phrases that a task holds before it passes them on.
+PHRASE_GROUPS = 1024
+HELD_PHRASES = 500_000
 #: Odd factors modulo 2 to the 64th.
 BYTE_BASE, WORD_BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9
 VALUES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
@@ -189,6 +193,30 @@ def frequent_fingerprints(texts: DataFrame, min_count: int, shard_bytes: int = S
     return bytes(field)
 
 
+def listed(frames: Iterator[pd.DataFrame], groups: int = PHRASE_GROUPS) -> Iterator[pd.DataFrame]:
+    """Counted phrases with one row per language and group: the phrases, parted by line feeds, and their counts."""
+    for frame in frames:
+        parts = defaultdict(lambda: ([], []))
+        for lang, phrase, n in zip(frame["lang"], frame["phrase"], frame["count"], strict=True):
+            text = phrase.encode()
+            phrases, counts = parts[lang, crc32(text) % groups]
+            phrases.append(text)
+            counts.append(n)
+        rows = [(*key, zstandard.compress(b"\n".join(phrases), 1), np.array(n, "<i8").tobytes()) for key, (phrases, n) in parts.items()]
+        yield pd.DataFrame(rows, columns=["lang", "group", "phrases", "counts"])
+
+
+def added_up(group: pd.DataFrame, min_count: int) -> pd.DataFrame:
+    """Phrases of one language and group with `min_count` occurrences or more, and the count of all words."""
+    total = Counter()
+    for phrases, counts in zip(group["phrases"], group["counts"], strict=True):
+        for phrase, n in zip(zstandard.decompress(phrases).split(b"\n"), np.frombuffer(counts, "<i8").tolist(), strict=True):
+            total[phrase] += n
+    kept = [(p.count(b" ") + 1 if p else 0, p.decode(), n) for p, n in total.items() if n >= min_count or not p]
+    rows = pd.DataFrame(kept, columns=["size", "phrase", "count"])
+    return rows.assign(lang=group["lang"].iloc[0])[["lang", "size", "phrase", "count"]]
+
+
 def spelled_phrases(batches: Iterator[pd.DataFrame], field: bytes) -> Iterator[pd.DataFrame]:
     """Counts of the phrases whose fingerprints are noted in `field`, and as size 0 of all words."""
     noted, found = np.frombuffer(field, np.uint8), defaultdict(Counter)
@@ -214,7 +242,7 @@ def spelled_phrases(batches: Iterator[pd.DataFrame], field: bytes) -> Iterator[p
                 counts[block.phrase(place, size)] += n
             for place in at[other].tolist():
                 counts[block.phrase(place, size)] += 1
-        if sum(map(len, found.values())) > HELD // 10:
+        if sum(map(len, found.values())) > HELD_PHRASES:
             yield rows()
             found.clear()
     yield rows()
@@ -227,8 +255,8 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT, shard_bytes:
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
     field = texts.sparkSession.sparkContext.broadcast(frequent_fingerprints(texts, min_count, shard_bytes))
-    counted = texts.mapInPandas(lambda batches: spelled_phrases(batches, field.value), "lang string, size int, phrase string, count long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= min_count) | (F.col("size") == 0))
+    counted = texts.mapInPandas(lambda batches: listed(spelled_phrases(batches, field.value)), "lang string, group int, phrases binary, counts binary")
+    return counted.groupBy("lang", "group").applyInPandas(lambda group: added_up(group, min_count), "lang string, size int, phrase string, count long")
 
 
 def collocations(documents: DataFrame, top: int = 2000, min_count: int = MIN_COUNT, shard_bytes: int = SHARD_BYTES) -> DataFrame:

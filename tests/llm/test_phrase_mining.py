@@ -75,3 +75,12 @@ def test_colliding_words_and_phrases_are_counted_apart(monkeypatch):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert phrase_mining.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_many_phrases_leave_a_task_in_few_rows():
+    counts = pd.DataFrame([("en", 2, f"a b{i}", i) for i in range(5000)] + [("en", 0, "", 7)], columns=["lang", "size", "phrase", "count"])
+    (rows,) = phrase_mining.listed(iter([counts]), 10)
+    assert len(rows) == 10
+    twice = pd.concat([rows, rows])
+    added = pd.concat([phrase_mining.added_up(group, 9000) for _, group in twice.groupby("group")])
+    assert sorted(map(tuple, added.itertuples(index=False))) == [("en", 0, "", 14)] + sorted(("en", 2, f"a b{i}", 2 * i) for i in range(4500, 5000))
