@@ -85,7 +85,8 @@ def refresh_long_distance(
         if days:
             replace_partitions(transform.long_distance(rows, codes), target, ("ds",), ("country",))
 
-    return _run(_lake_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(rebuild), checkpoint, available_now)
+    new_days = _lake_stream(spark, landing, max_files_per_trigger).select("ds")
+    return _run(new_days.writeStream.foreachBatch(rebuild), checkpoint, available_now)
 
 
 def country_daily_stream(

@@ -102,3 +102,14 @@ def test_distinct_rows_are_emitted_once_without_state(spark, scratch_dir):
     got = [(r.gadm_id, r[transform.FRACTION], str(r.ds)) for r in read_by_name(spark, target, transform.FACT_COLUMNS).collect()]
     assert sorted(got) == [("AAA.1_1", 0.25, "2024-01-02"), ("AAA.1_1", 0.5, "2024-01-01")]
     assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
+def test_refreshing_batches_read_only_their_days(spark, scratch_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="days-", dir=scratch_dir)
+    row = ("AAA.1_1", "North", "AAA", "2", "100+", 0.5, "2024-01-01", "movement-distribution-2024-01-08-000.csv")
+    spark.createDataFrame([row], LAKE_SCHEMA).write.parquet(f"{root}/landing")
+    codes, seen = spark.createDataFrame([("Aaa", "AA", "AAA")], "country_name string, alpha_2_code string, alpha_3_code string"), []
+    monkeypatch.setattr(lake_stream, "touched_days", lambda batch: seen.append(batch.columns) or [])
+    for refresh in (lake_stream.refresh_long_distance,):
+        refresh(spark, f"{root}/landing", codes, f"{root}/{refresh.__name__}", f"{root}/{refresh.__name__}-checkpoint")
+    assert seen == [["ds"]]
