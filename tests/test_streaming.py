@@ -110,6 +110,6 @@ def test_refreshing_batches_read_only_their_days(spark, scratch_dir, monkeypatch
     spark.createDataFrame([row], LAKE_SCHEMA).write.parquet(f"{root}/landing")
     codes, seen = spark.createDataFrame([("Aaa", "AA", "AAA")], "country_name string, alpha_2_code string, alpha_3_code string"), []
     monkeypatch.setattr(lake_stream, "touched_days", lambda batch: seen.append(batch.columns) or [])
-    for refresh in (lake_stream.refresh_long_distance,):
+    for refresh in (lake_stream.refresh_long_distance, lake_stream.country_daily_stream):
         refresh(spark, f"{root}/landing", codes, f"{root}/{refresh.__name__}", f"{root}/{refresh.__name__}-checkpoint")
-    assert seen == [["ds"]]
+    assert seen == [["ds"], ["ds"]]
