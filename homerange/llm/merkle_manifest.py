@@ -23,7 +23,8 @@ RUN = 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: First level of the tree over the sources; no source has as many levels below it.
 TOP = 40
-#: Nodes in one file of a level, and runs up to which a climb sends all of them to every task instead of sorting them.
+#: Nodes in one file of a level, and how many runs a climb sends to every task. These are the top levels, where
+#: most steps lead; only for the wide levels at the bottom are paths and runs shuffled.
 FILE_NODES = 200_000
 SENT_RUNS = 50_000
 #: Documents whose climb makes one task.
@@ -146,7 +147,7 @@ RUNS_SCHEMA = "id long, up long, slot int, hashes array<binary>"
 # the node's own by the folded one. Rows of earlier steps stay, so a leaf's rows are its proof, level by level.
 CLIMB_SQL = """
 WITH RECURSIVE climb (place, step, up, slot, beside, folded) AS (
-  SELECT place, 0, up, slot, CAST(NULL AS ARRAY<BINARY>), unhex(received) FROM {leaves}
+  SELECT place, step, up, slot, beside, folded FROM {start}
   UNION ALL
   SELECT c.place, c.step + 1, r.up, r.slot,
          filter(r.hashes, (x, i) -> i <> c.slot),
@@ -158,6 +159,32 @@ SELECT * FROM climb LIMIT ALL
 """
 
 
+def first_sent_run(runs: DataFrame, most: int) -> int:
+    """Smallest id of the highest levels that have at most `most` runs together."""
+    level = F.shiftright("id", 56)
+    sizes = runs.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("level")).collect()
+    first, total = 2**63 - 1, 0
+    for size in sizes:  # one row per level
+        total += size["n"]
+        if total > most:
+            break
+        first = size["level"] << 56
+    return first
+
+
+def climb_to_root(start: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of `start` and of all steps above them: place, step, up, slot, beside and folded."""
+    spark, sent = start.sparkSession, first_sent_run(runs, SENT_RUNS)
+    wide = runs.where(F.col("id") < sent)
+    below = None
+    if not wide.isEmpty():
+        steps = stored(spark.sql(CLIMB_SQL, start=start, runs=wide))
+        arrived = F.coalesce(F.col("up") >= sent, F.lit(False))
+        below, start = steps.where(~arrived), steps.where(arrived)
+    above = spark.sql(CLIMB_SQL, start=start, runs=F.broadcast(runs.where(F.col("id") >= sent)))
+    return above if below is None else below.unionByName(above)
+
+
 def verify_documents(spark: SparkSession, path: str, received: DataFrame) -> DataFrame:
     """Check received documents against the manifest stored in `path`.
 
@@ -169,8 +196,8 @@ def verify_documents(spark: SparkSession, path: str, received: DataFrame) -> Dat
     leaves = spark.read.parquet(f"{path}/leaves")
     tasks = leaves.count() // CLIMB_LEAVES + 1
     leaves = stored(leaves.join(arrived, leaves["doc_id"].eqNullSafe(arrived["id"]), "left").drop("id").coalesce(tasks))
-    runs = broadcast_if_small(spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/runs"), SENT_RUNS)
-    climb = spark.sql(CLIMB_SQL, leaves=leaves, runs=runs)
+    start = leaves.selectExpr("place", "0 AS step", "up", "slot", "CAST(NULL AS ARRAY<BINARY>) AS beside", "unhex(received) AS folded")
+    climb = climb_to_root(start, spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/runs"))
 
     steps = F.sort_array(F.collect_list(F.when(F.col("step") > 0, F.struct("step", "beside"))))
     beside = F.flatten(F.transform(steps, lambda x: x["beside"]))

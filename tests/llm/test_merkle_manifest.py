@@ -70,6 +70,18 @@ def test_proofs_match_a_plain_tree(spark, scratch_dir, rows):
     assert {r.verified for r in got if r.doc_id == 2000} == {True}
 
 
+def test_only_the_wide_levels_are_shuffled(spark, scratch_dir, monkeypatch):
+    path, frame = f"{scratch_dir}/{uuid.uuid4()}", spark.createDataFrame(documents(200), SCHEMA)
+    manifest.write_manifest(frame, path)
+    runs = spark.read.schema(manifest.RUNS_SCHEMA).parquet(f"{path}/runs")
+    wide = runs.where(runs["id"] < manifest.first_sent_run(runs, 60)).select("id").collect()
+    assert {r.id >> 56 for r in wide} == {1}
+    whole = sorted(map(str, manifest.verify_documents(spark, path, frame).collect()))
+    for most in (60, 0):
+        monkeypatch.setattr(manifest, "SENT_RUNS", most)
+        assert sorted(map(str, manifest.verify_documents(spark, path, frame).collect())) == whole
+
+
 def test_an_empty_table_has_no_leaves(spark, scratch_dir):
     path = f"{scratch_dir}/{uuid.uuid4()}"
     frame = spark.createDataFrame([], SCHEMA)
