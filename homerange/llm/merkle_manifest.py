@@ -3,8 +3,9 @@
 Leaves are document hashes. The leaves of one source, ordered by doc_id, form a tree in which every three
 consecutive nodes (a last run may be shorter) become their common hash; the sources' top nodes form a tree
 in the same way. A manifest is stored as one row per run of nodes, linked to the run that its own hash lies in.
-A recursive query climbs these links from each document to the root, taking the hashes beside its path and
-folding the hash of the text as it was received.
+A recursive query climbs these links to the root. Documents that lie together in a small block of the tree have
+the same path above it, so the query climbs once for each block. Every document then gets its own path, from which
+its proof is taken and the hash of the text as it was received is folded up to the root.
 
 Defined cases: nulls hash as `-`; a null source or doc_id comes first in its order; rows that repeat a doc_id
 are leaves of their own, ordered by hash; an empty table has no leaves and no root. A document that wasn't received has a null
@@ -27,8 +28,11 @@ TOP = 40
 #: most steps lead; only for the wide levels at the bottom are paths and runs shuffled.
 FILE_NODES = 200_000
 SENT_RUNS = 50_000
-#: Documents whose climb makes one task.
-CLIMB_LEAVES = 20_000
+#: Lowest levels of the tree that make up a block, and how many leaves it has at most.
+BLOCK_LEVELS = 4
+BLOCK_LEAVES = RUN**BLOCK_LEVELS
+#: Blocks whose climb makes one task.
+CLIMB_BLOCKS = 20_000
 
 
 def leaf_hash() -> Column:
@@ -110,8 +114,9 @@ def _write_tree(nodes: DataFrame, level: int, path: str) -> DataFrame:
 def write_manifest(documents: DataFrame, path: str) -> None:
     """Build the tree over `documents` and store it in the new folder `path`.
 
-    `leaves` has one row per document (doc_id, leaf, subroot, and its place in the tree), `runs` the linked runs,
-    `root` the root hash. Levels are built one after the other; each is a third of the one below.
+    `leaves` has one row per document (doc_id, hash, and its place in the tree), `blocks` one per block of leaves
+    (its source's top node, how many levels it has, and the run above it), `runs` the linked runs, `root` the root
+    hash. Levels are built one after the other; each is a third of the one below.
     """
     spark = documents.sparkSession
     hashed = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), leaf_hash().alias("hash"))
@@ -124,8 +129,8 @@ def write_manifest(documents: DataFrame, path: str) -> None:
     nodes = leaves.join(small, leaves["source"].eqNullSafe(small["source"])).select(
         "doc_id", "first", "size", "top", (F.col("__at") - F.col("first")).alias("at"), "hash"
     )
-    nodes.write.parquet(f"{path}/nodes")
-    nodes = spark.read.parquet(f"{path}/nodes")
+    nodes.write.parquet(f"{path}/leaves")
+    nodes = spark.read.parquet(f"{path}/leaves")
 
     spark.createDataFrame([], RUNS_SCHEMA).write.parquet(f"{path}/runs/level=0")
     subroots = stored(_write_tree(nodes.drop("doc_id"), 0, f"{path}/runs"))
@@ -136,23 +141,23 @@ def write_manifest(documents: DataFrame, path: str) -> None:
     root = _write_tree(tops, TOP, f"{path}/runs").select(F.col("subroot").alias("root"))
     root.coalesce(1).write.parquet(f"{path}/root")
 
-    up, slot = link(F.lit(0))
-    placed = nodes.withColumn("up", up).withColumn("slot", slot).join(broadcast_if_small(subroots), "first")
-    placed.select("doc_id", (F.col("first") + F.col("at")).alias("place"), F.col("hash").alias("leaf"), "subroot", "up", "slot").write.parquet(f"{path}/leaves")
+    levels = sum((F.col("size") > RUN**level).cast("int") for level in range(BLOCK_LEVELS))
+    blocks = nodes.where(F.col("at") % BLOCK_LEAVES == 0).withColumn("block", F.col("first") + F.col("at")).withColumn("levels", levels)
+    blocks = blocks.withColumn("at", F.floor(F.col("at") / BLOCK_LEAVES)).withColumn("size", F.ceil(F.col("size") / BLOCK_LEAVES))
+    up, slot = link(F.lit(BLOCK_LEVELS))
+    blocks = blocks.withColumn("up", up).withColumn("slot", slot).join(broadcast_if_small(subroots), "first")
+    blocks.select("block", "levels", "subroot", "up", "slot").write.parquet(f"{path}/blocks")
 
 
 RUNS_SCHEMA = "id long, up long, slot int, hashes array<binary>"
 
-# Each step of the climb joins the run in which the path's node lies, takes the hashes beside the node and replaces
-# the node's own by the folded one. Rows of earlier steps stay, so a leaf's rows are its proof, level by level.
+# Each step of the climb joins the run in which the path's node lies, and notes its hashes and the node's slot there.
+# Rows of earlier steps stay, so a block's rows are its path, level by level.
 CLIMB_SQL = """
-WITH RECURSIVE climb (place, step, up, slot, beside, folded) AS (
-  SELECT place, step, up, slot, beside, folded FROM {start}
+WITH RECURSIVE climb (block, step, up, slot, run) AS (
+  SELECT block, step, up, slot, run FROM {start}
   UNION ALL
-  SELECT c.place, c.step + 1, r.up, r.slot,
-         filter(r.hashes, (x, i) -> i <> c.slot),
-         CASE WHEN c.folded IS NOT NULL THEN
-           unhex(sha2(array_join(transform(r.hashes, (x, i) -> lower(hex(if(i = c.slot, c.folded, x)))), ''), 256)) END
+  SELECT c.block, c.step + 1, r.up, r.slot, named_struct('slot', c.slot, 'hashes', r.hashes)
   FROM climb c JOIN {runs} r ON r.id = c.up
 )
 SELECT * FROM climb LIMIT ALL
@@ -173,7 +178,7 @@ def first_sent_run(runs: DataFrame, most: int) -> int:
 
 
 def climb_to_root(start: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of `start` and of all steps above them: place, step, up, slot, beside and folded."""
+    """The rows of `start` and of all steps above them: block, step, up, slot and run."""
     spark, sent = start.sparkSession, first_sent_run(runs, SENT_RUNS)
     wide = runs.where(F.col("id") < sent)
     below = None
@@ -185,28 +190,68 @@ def climb_to_root(start: DataFrame, runs: DataFrame) -> DataFrame:
     return above if below is None else below.unionByName(above)
 
 
+def joined_hash(hashes: Column) -> Column:
+    return F.sha2(F.array_join(hashes, ""), 256)
+
+
+def parents(nodes: Column) -> Column:
+    """Hashes of the runs that an array of nodes forms."""
+    last = ((F.size(nodes) - 1) / RUN).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda run: joined_hash(F.slice(nodes, run * RUN + 1, RUN)))
+
+
+def path_in_block(at: Column) -> Column:
+    """Slot and hashes of the runs above the leaf at this place of a block; `nodes0`, `nodes1`, ... are the block's levels."""
+    runs = []
+    for level in range(BLOCK_LEVELS):
+        node = (at / RUN**level).cast("int")
+        hashes = F.slice(f"nodes{level}", node - node % RUN + 1, RUN)
+        runs += [F.struct((node % RUN).alias("slot"), hashes.alias("hashes"))]
+    return F.slice(F.array(*runs), 1, F.col("levels"))
+
+
+def leaf_paths(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add to each leaf its subroot and `path`, the runs from its own up to the root's.
+
+    `leaves` has doc_id, first, at, hash and received; `blocks` has block, levels, subroot and `above`, the path above it.
+    """
+    at = F.col("at") % BLOCK_LEAVES
+    leaf = F.struct(at.alias("at"), "doc_id", F.unhex("hash").alias("leaf"), "received")
+    grouped = leaves.groupBy((F.col("first") + F.col("at") - at).alias("block")).agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
+    found = grouped.join(blocks, "block").withColumn("nodes0", F.transform("leaves.leaf", lambda x: F.lower(F.hex(x))))
+    for level in range(1, BLOCK_LEVELS):
+        found = found.withColumn(f"nodes{level}", parents(F.col(f"nodes{level - 1}")))
+    with_path = F.transform("leaves", lambda x: x.withField("path", F.concat(path_in_block(x["at"]), "above")))
+    return found.select("subroot", F.inline(with_path))
+
+
 def verify_documents(spark: SparkSession, path: str, received: DataFrame) -> DataFrame:
     """Check received documents against the manifest stored in `path`.
 
     Returns one row per leaf: doc_id, leaf, subroot, root, proof_sha256 (hash of all hashes beside its path),
     folded_root (what the received document and these hashes give) and verified (whether that is the root).
     """
-    arrived = received.select(F.col("doc_id").cast("long").alias("id"), leaf_hash().alias("hash"))
-    arrived = arrived.groupBy("id").agg(F.min("hash").alias("received"))
-    leaves = spark.read.parquet(f"{path}/leaves")
-    tasks = leaves.count() // CLIMB_LEAVES + 1
-    leaves = stored(leaves.join(arrived, leaves["doc_id"].eqNullSafe(arrived["id"]), "left").drop("id").coalesce(tasks))
-    start = leaves.selectExpr("place", "0 AS step", "up", "slot", "CAST(NULL AS ARRAY<BINARY>) AS beside", "unhex(received) AS folded")
+    blocks = spark.read.parquet(f"{path}/blocks")
+    start = blocks.coalesce(blocks.count() // CLIMB_BLOCKS + 1).selectExpr(
+        "block", "0 AS step", "up", "slot", "CAST(NULL AS STRUCT<slot: INT, hashes: ARRAY<BINARY>>) AS run"
+    )
     climb = climb_to_root(start, spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/runs"))
+    steps = F.sort_array(F.collect_list(F.when(F.col("step") > 0, F.struct("step", "run"))))
+    texts = lambda hashes: F.transform(hashes, lambda x: F.lower(F.hex(x)))
+    above = F.transform(steps, lambda x: F.struct(x["run"]["slot"].alias("slot"), texts(x["run"]["hashes"]).alias("hashes")))
+    blocks = blocks.drop("up", "slot").join(climb.groupBy("block").agg(above.alias("above")), "block")
 
-    steps = F.sort_array(F.collect_list(F.when(F.col("step") > 0, F.struct("step", "beside"))))
-    beside = F.flatten(F.transform(steps, lambda x: x["beside"]))
-    paths = climb.groupBy("place").agg(
-        F.array_join(F.transform(beside, lambda x: F.lower(F.hex(x))), "").alias("beside"),
-        F.lower(F.hex(F.max(F.when(F.col("up").isNull(), F.col("folded"))))).alias("folded_root"),
-    )
+    arrived = received.select(F.col("doc_id").cast("long").alias("id"), F.unhex(leaf_hash()).alias("hash"))
+    arrived = arrived.groupBy("id").agg(F.min("hash").alias("received"))
+    leaves = spark.read.parquet(f"{path}/leaves").select("doc_id", "first", "at", "hash")
+    leaves = leaves.join(arrived, leaves["doc_id"].eqNullSafe(arrived["id"]), "left").drop("id")
+
+    beside = F.transform("path", lambda run: F.filter(run["hashes"], lambda x, i: i != run["slot"]))
+    fold = lambda own, run: joined_hash(F.transform(run["hashes"], lambda x, i: F.when(i == run["slot"], own).otherwise(x)))
+    folded = F.when(F.col("received").isNotNull(), F.aggregate("path", F.lower(F.hex("received")), fold))
     root = F.broadcast(spark.read.parquet(f"{path}/root"))
-    return leaves.join(paths, "place").crossJoin(root).select(
-        "doc_id", "leaf", "subroot", "root", F.sha2("beside", 256).alias("proof_sha256"), "folded_root",
+    found = leaf_paths(leaves, blocks).crossJoin(root).withColumn("folded_root", folded)
+    return found.select(
+        "doc_id", F.lower(F.hex("leaf")).alias("leaf"), "subroot", "root", joined_hash(F.flatten(beside)).alias("proof_sha256"), "folded_root",
         F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections import Counter
 
 import pytest
 
@@ -82,6 +83,18 @@ def test_only_the_wide_levels_are_shuffled(spark, scratch_dir, monkeypatch):
         assert sorted(map(str, manifest.verify_documents(spark, path, frame).collect())) == whole
 
 
+def test_documents_of_a_block_share_one_climb(spark, scratch_dir, monkeypatch):
+    path, rows, starts = f"{scratch_dir}/{uuid.uuid4()}", documents(700), []
+    frame, climb = spark.createDataFrame(rows, SCHEMA), manifest.climb_to_root
+    manifest.write_manifest(frame, path)
+    monkeypatch.setattr(manifest, "climb_to_root", lambda start, runs: starts.append(start.count()) or climb(start, runs))
+    got = manifest.verify_documents(spark, path, frame).collect()
+    sizes = Counter(r[3] for r in rows)
+    assert starts == [sum(-(-size // 81) for size in sizes.values())]
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(map(tuple, got), key=key) == sorted(expected(rows, {r[0]: leaf(r) for r in rows}), key=key)
+
+
 def test_an_empty_table_has_no_leaves(spark, scratch_dir):
     path = f"{scratch_dir}/{uuid.uuid4()}"
     frame = spark.createDataFrame([], SCHEMA)
