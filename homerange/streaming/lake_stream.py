@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homerange.functions.columns import strict_date
 from homerange.operators import reports, transform
 from homerange.plans import ingest
 from homerange.plans.reporting import touched_days
@@ -126,25 +127,32 @@ def stream_dedupe_facts(
     """Emit each distinct typed lake row once, however often and however late it repeats.
 
     Each batch of new files is compared with what earlier batches have written for its days, so no
-    row has to stay in memory between batches. A batch owns the partition ``batch=<number>`` of
-    ``target``; replayed after a failure, it writes the same rows there again.
+    row has to stay in memory between batches. The first batch has nothing to be compared with, so its
+    files, often a whole lake, are read without looking for their days before. A batch owns the partition
+    ``batch=<number>`` of ``target``; replayed after a failure, it writes the same rows there again.
     """
     known_schema = schema_of(**FACT_TYPES, batch="long")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        days = touched_days(batch)
-        if not days:
-            return
         number = F.lit(batch_id).cast("long")
-        known = read_table_or_empty(spark, target, known_schema).filter((F.col("batch") < number) & F.col("ds").isin(days))
-        typed = transform.conform_schema(batch).select(*transform.FACT_COLUMNS).withColumn("batch", number)
-        rows = typed.unionByName(known).repartition(*transform.FACT_COLUMNS)
+        rows = transform.conform_schema(batch).withColumn("batch", number)
+        if batch_id == 0:
+            if batch.filter(strict_date("ds").isNotNull()).isEmpty():
+                return
+        else:
+            days = touched_days(batch)
+            if not days:
+                return
+            known = read_table_or_empty(spark, target, known_schema)
+            rows = rows.unionByName(known.filter((F.col("batch") < number) & F.col("ds").isin(days)))
+        rows = rows.repartition(*transform.FACT_COLUMNS)
         first = rows.groupBy(*transform.FACT_COLUMNS).agg(F.min("batch").alias("batch"))
         # Sorted by day, files let later batches skip the days that they don't touch.
         fresh = first.filter(F.col("batch") == number).drop("batch").sortWithinPartitions("ds")
         fresh.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    return _run(_lake_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(emit), checkpoint, available_now)
+    facts = _lake_stream(spark, landing, max_files_per_trigger).select(*transform.FACT_COLUMNS)
+    return _run(facts.writeStream.foreachBatch(emit), checkpoint, available_now)
 
 
 def ingest_archives_stream(

@@ -104,6 +104,28 @@ def test_distinct_rows_are_emitted_once_without_state(spark, scratch_dir):
     assert not os.path.exists(os.path.join(checkpoint, "state"))
 
 
+def test_only_later_batches_look_for_their_days_before_comparing(spark, scratch_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="first-", dir=scratch_dir)
+    row = ("AAA.1_1", "North", None, "2", "100+", 0.5, "2024-01-01", "movement-distribution-2024-01-08-000.csv")
+    seen, days_of = [], lake_stream.touched_days
+    monkeypatch.setattr(lake_stream, "touched_days", lambda batch: seen.append(batch.columns) or days_of(batch))
+    for rows in ([row, row], [row, (*row[:5], 0.25, *row[6:])]):
+        spark.createDataFrame(rows, LAKE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        lake_stream.stream_dedupe_facts(spark, f"{root}/landing", f"{root}/target", f"{root}/checkpoint")
+    assert seen == [list(transform.FACT_COLUMNS)]
+    written = read_by_name(spark, f"{root}/target", (transform.FRACTION, "batch")).collect()
+    assert sorted(map(tuple, written)) == [(0.25, 1), (0.5, 0)]
+
+
+def test_a_first_batch_without_valid_days_writes_nothing(spark, scratch_dir):
+    root = tempfile.mkdtemp(prefix="invalid-", dir=scratch_dir)
+    row = ("AAA.1_1", "North", None, "2", "100+", 0.5, "2024-02-30", "movement-distribution-2024-03-08-000.csv")
+    rows = [row, (*row[:6], None, row[7])]
+    spark.createDataFrame(rows, LAKE_SCHEMA).coalesce(1).write.parquet(f"{root}/landing")
+    lake_stream.stream_dedupe_facts(spark, f"{root}/landing", f"{root}/target", f"{root}/checkpoint")
+    assert not os.path.exists(f"{root}/target")
+
+
 def test_refreshing_batches_read_only_their_days(spark, scratch_dir, monkeypatch):
     root = tempfile.mkdtemp(prefix="days-", dir=scratch_dir)
     row = ("AAA.1_1", "North", "AAA", "2", "100+", 0.5, "2024-01-01", "movement-distribution-2024-01-08-000.csv")
