similar_regions: search only the grid cells within reach

Symptom: The neighbour search shuffled nearly three times its input, and its growing plan took the driver over 1500 MB.
Evidence: Each profile was sent to its own and 80 adjacent cells, and each round's pairs were worked out twice: 197 MB shuffled over 0.07 GB.
Fix: The regions in a profile's own cell now bound how far its nearest ones can be, and the profile is sent only to cells within that distance. What is left to search is known from the number of regions in a cell, so no pairs are compared twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1724 -> 1002 s, shuffle 4.08 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.91 GB, longest task 22 -> 38 s, peak JVM execution memory of a task 316 -> 288 MB; at 6 GB of input CPU 4301 -> 2320 s, shuffle 27.61 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 5.45 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 502 -> 517 MB; with hot keys, at 1 GB of input CPU 1409 -> 1126 s, shuffle 3.95 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.03 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 315 -> 288 MB.

@@ -8,8 +8,7 @@ regions on grid cells instead of comparing every pair.
 
 from __future__ import annotations
 
-import itertools
-import math
+import functools
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +21,8 @@ from homerange.operators.transform import BAND, FRACTION
 FEATURES = tuple(BAND_COLUMNS[b] for b in BANDS)
 #: Cell sizes tried for the neighbour search, each half of the one before.
 CELL_SIZES = 16
+#: Grid cells of the neighbour search, and how many times the regions wanted they hold where profiles crowd.
+CELL, CROWD = ("g0", "g1", "g2", "g3"), 8
 
 
 def region_profiles(conformed: DataFrame) -> DataFrame:
@@ -133,54 +134,28 @@ def region_clusters(profiles: DataFrame, k: int = 6, max_rounds: int = 50) -> Da
     return data.mapInPandas(label, "gadm_id string, cluster int, distance double")
 
 
-def _cell(size: float) -> list[Column]:
-    return [F.floor(F.col(c) / F.lit(size)).cast("long") for c in FEATURES]
+def _cell(size: float, lows: list[float]) -> list[Column]:
+    """The grid cell of a profile, as the columns ``g0`` to ``g3``."""
+    return [F.floor((F.col(c) - F.lit(low)) / F.lit(size)).alias(g) for c, low, g in zip(FEATURES, lows, CELL)]
 
 
 def similar_regions(profiles: DataFrame, k: int = 5, initial_radius: float | None = None) -> DataFrame:
     """For every region, the ``k`` other regions with the nearest profiles (exact).
 
-    Regions with identical profiles form a group. A region's nearest
-    others start with the rest of its group at distance 0, taken from the
-    group's ``k + 1`` smallest ids (a row-number limit that Spark applies
-    on each map task first), so a large group of copies never compares its
-    members pairwise. Only groups with at most ``k`` members need regions
-    from other groups; for those, distinct profiles are placed on a grid of
-    cell size r and compared only with the own and 80 adjacent cells,
-    which hold every profile within distance r. A group whose nearby groups
-    hold at least ``k`` regions closer than r is answered exactly; the rest
-    are searched again with r doubled until r exceeds the spread of all
-    profiles. The first r is chosen so that a profile shares its cell with
-    about ``k`` others, wherever profiles crowd, unless ``initial_radius``
-    is given. Ties in
-    distance go to the smaller neighbour id.
+    Regions with identical profiles are equally far from all others, so the
+    search runs once for each distinct profile and looks for its ``k + 1``
+    nearest regions, itself included. Of a large group of copies, only the
+    ``k + 1`` smallest ids take part (a row-number limit that Spark applies
+    on each map task first); each region then leaves itself out of what was
+    found for its profile. Ties in distance go to the smaller neighbour id.
     """
     data = profiles.select("gadm_id", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    groups = (
-        data.groupBy(*FEATURES)
-        .agg(F.min("gadm_id").alias("gid"), F.count(F.lit(1)).alias("size"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    by_profile = Window.partitionBy(*FEATURES).orderBy("gadm_id")
-    heads = (
-        data.withColumn("head_rank", F.row_number().over(by_profile))
-        .filter(F.col("head_rank") <= k + 1)
-        .join(groups.select(*FEATURES, "gid"), list(FEATURES))
-        .select("gid", F.col("gadm_id").alias("neighbor_id"))
-    )
-    members = data.join(groups, list(FEATURES)).select("gadm_id", "gid", "size")
-    same = (
-        members.select("gadm_id", "gid")
-        .join(heads, "gid")
-        .filter(F.col("neighbor_id") != F.col("gadm_id"))
-        .select("gadm_id", "neighbor_id", F.lit(0.0).alias("distance"))
-    )
-    outside = _nearest_other_groups(groups, heads, k, initial_radius)
-    if outside is not None:
-        small = members.filter(F.col("size") <= k).select("gadm_id", "gid")
-        same = same.unionByName(small.join(outside, "gid").select("gadm_id", "neighbor_id", "distance"))
+    copies = Window.partitionBy(*FEATURES).orderBy("gadm_id")
+    points = data.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
+    found = _nearest_to_profiles(points.persist(StorageLevel.MEMORY_AND_DISK), k + 1, initial_radius)
+    others = data.join(found, list(FEATURES)).filter(F.col("neighbor_id") != F.col("gadm_id"))
     nearest = Window.partitionBy("gadm_id").orderBy("distance", "neighbor_id")
-    ranked = same.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
+    ranked = others.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
     return ranked.select("gadm_id", F.col("rank").cast("int"), "neighbor_id", "distance")
 
 
@@ -198,81 +173,54 @@ def crowding_radius(groups: DataFrame, widest: float, k: int) -> float:
     return found[0] or found[1]
 
 
-def _nearest_other_groups(
-    groups: DataFrame, heads: DataFrame, k: int, initial_radius: float | None
-) -> DataFrame | None:
-    """For each group of at most ``k`` members, its ``k`` nearest regions of other groups.
+def _nearest_to_profiles(points: DataFrame, count: int, initial_size: float | None) -> DataFrame:
+    """The ``count`` regions nearest to each distinct profile, its own ones included.
 
-    Returns (gid, neighbor_id, distance) rows, or None when no group needs
-    regions from outside or there is no other group.
+    Profiles are placed on a grid. The regions in a profile's own cell show how far its nearest ones can be at
+    most, and only the few cells within that distance are searched. Profiles whose cell holds too few regions are
+    searched again with larger cells. The first cells are so small that few profiles share one even where
+    profiles crowd, unless ``initial_size`` is given.
     """
-    bounds = groups.agg(
-        F.count(F.lit(1)).alias("g"),
-        F.sum((F.col("size") <= k).cast("long")).alias("small"),
-        *[F.min(c).alias(f"lo_{c}") for c in FEATURES],
-        *[F.max(c).alias(f"hi_{c}") for c in FEATURES],
-    ).first()
-    g = bounds["g"]
-    if g < 2 or not bounds["small"]:
-        return None
-    spans = [float(bounds[f"hi_{c}"] - bounds[f"lo_{c}"]) for c in FEATURES]
-    diameter = math.sqrt(sum(s * s for s in spans))
-    radius = max(initial_radius or crowding_radius(groups, max(spans), k), 1e-9)
-    offsets = F.array(
-        *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in itertools.product((-1, 0, 1), repeat=4)]
-    )
-
-    # Each round's pending groups depend on every earlier round; with a
-    # shared checkpoint folder configured the chain is cut every round.
-    can_checkpoint = bool(groups.sparkSession.sparkContext.getCheckpointDir())
-    pending = groups.filter(F.col("size") <= k).select("gid", *FEATURES, (F.lit(k + 1) - F.col("size")).alias("need"))
-    found: list[DataFrame] = []
+    bounds = points.agg(F.count(F.lit(1)), *[F.min(c) for c in FEATURES], *[F.max(c) for c in FEATURES]).first()
+    regions, lows, highs = bounds[0], list(bounds[1:5]), list(bounds[5:])
+    if not regions:
+        return points.select(*FEATURES, F.col("gadm_id").alias("neighbor_id"), F.lit(0.0).alias("distance"))
+    count, widest = min(count, regions), max(high - low for low, high in zip(lows, highs))
+    size = max(initial_size or (crowding_radius(points, widest, CROWD * count) if widest else 0), 1e-9)
+
+    # What is left to search depends on every earlier round; with a shared checkpoint folder that chain is cut.
+    can_checkpoint = bool(points.sparkSession.sparkContext.getCheckpointDir())
+    pending, found = points.filter(F.col("copy") == 1).select(*FEATURES), []
     while True:
-        sure = radius * (1 - 1e-9)
-        last_round = sure > diameter
-        points = groups.select(
-            F.col("gid").alias("other"),
-            F.col("size").alias("other_size"),
-            *[F.col(c).alias(f"n_{c}") for c in FEATURES],
-            *[e.alias(f"g{i}") for i, e in enumerate(_cell(radius))],
-        )
-        queries = pending.select("gid", "need", *FEATURES, *[e.alias(f"q{i}") for i, e in enumerate(_cell(radius))])
-        queries = queries.select("*", F.explode(offsets).alias("o")).select(
-            "gid", "need", *FEATURES, *[(F.col(f"q{i}") + F.col(f"o.o{i}")).alias(f"g{i}") for i in range(4)]
-        )
-        pairs = queries.join(points, [f"g{i}" for i in range(4)]).filter(F.col("other") != F.col("gid"))
-        distance = F.sqrt(
-            sum(((F.col(c) - F.col(f"n_{c}")) * (F.col(c) - F.col(f"n_{c}")) for c in FEATURES), F.lit(0.0))
-        )
-        close = pairs.select("gid", "need", "other", "other_size", distance.alias("distance")).filter(
-            F.col("distance") <= sure
-        )
-        # Regions at or below each candidate's distance, ties included.
-        upto = Window.partitionBy("gid").orderBy("distance").rangeBetween(Window.unboundedPreceding, 0)
-        close = close.withColumn("covered", F.sum("other_size").over(upto)).withColumn(
-            "within", F.sum("other_size").over(Window.partitionBy("gid"))
-        )
-        done = close.filter((F.col("within") >= F.col("need")) | F.lit(last_round))
-        # The nearest groups that together hold enough regions, and any tied with the last of them.
-        enough = F.min(F.when(F.col("covered") >= F.col("need"), F.col("distance"))).over(Window.partitionBy("gid"))
-        kept = done.withColumn("cutoff", enough).filter(F.col("cutoff").isNull() | (F.col("distance") <= F.col("cutoff")))
-        candidates = kept.select("gid", "other", "distance").join(
-            heads.withColumnRenamed("gid", "other"), "other"
-        )
-        nearest = Window.partitionBy("gid").orderBy("distance", "neighbor_id")
-        found.append(
-            candidates.withColumn("r", F.row_number().over(nearest)).filter(F.col("r") <= k)
-            .select("gid", "neighbor_id", "distance")
-        )
-        if last_round:
+        cells = _cell(size, lows)
+        placed = points.select(F.col("gadm_id").alias("neighbor_id"), *[F.col(c).alias(f"n_{c}") for c in FEATURES], *cells)
+        found.append(_search(pending.select(*FEATURES, *cells), placed, count, size, lows))
+        if size > widest:
             break
-        pending = pending.join(done.select("gid").distinct(), "gid", "left_anti")
-        if can_checkpoint:
-            pending = pending.checkpoint()
+        sparse = placed.groupBy(*CELL).count().filter(F.col("count") < count)
+        pending = pending.select(*FEATURES, *cells).join(sparse, list(CELL), "left_semi").select(*FEATURES)
+        pending = pending.checkpoint() if can_checkpoint else pending.persist(StorageLevel.MEMORY_AND_DISK)
         if pending.isEmpty():
             break
-        radius *= 2
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result
+        size *= 4
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def _search(queries: DataFrame, placed: DataFrame, count: int, size: float, lows: list[float]) -> DataFrame:
+    """The ``count`` nearest regions of each profile whose cell holds so many."""
+    squares = [(F.col(c) - F.col(f"n_{c}")) * (F.col(c) - F.col(f"n_{c}")) for c in FEATURES]
+    distance = F.sqrt(sum(squares, F.lit(0.0)))
+    # The last reach is a cell's diagonal, a little longer for the rounding of distances.
+    reaches = [size * (i + 1) / 8 * (1 + 1e-9) for i in range(16)]
+    own = queries.join(placed, list(CELL)).withColumn("distance", distance)
+    within = [F.count(F.when(F.col("distance") <= reach, 1)) for reach in reaches]
+    enough = F.coalesce(*[F.when(n >= count, F.lit(reach)) for n, reach in zip(within, reaches)])
+    # Rows of a profile are already together with their cell, so this grouping needs no shuffle.
+    near = own.groupBy(*CELL, *FEATURES).agg(enough.alias("reach")).filter(F.col("reach").isNotNull()).drop(*CELL)
+    for c, low, g in zip(FEATURES, lows, CELL):
+        first, last = (F.floor((edge - F.lit(low)) / F.lit(size)) for edge in (F.col(c) - F.col("reach"), F.col(c) + F.col("reach")))
+        near = near.withColumn(g, F.explode(F.sequence(first, last)))
+    close = near.join(placed, list(CELL)).withColumn("distance", distance).filter(F.col("distance") <= F.col("reach"))
+    nearest = Window.partitionBy(*FEATURES).orderBy("distance", "neighbor_id")
+    ranked = close.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= count)
+    return ranked.select(*FEATURES, "neighbor_id", "distance")

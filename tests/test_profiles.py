@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from homerange.operators import forecast, profiles
 from homerange.plans import jobs
-from conftest import data_root
+from conftest import data_root, plan_text
 
 
 def _profiles(spark, scale):
@@ -151,3 +151,37 @@ def test_first_search_cells_are_small_where_profiles_crowd(spark):
     columns = ", ".join(f"{name} double" for name in profiles.FEATURES)
     groups = spark.createDataFrame([*crowd, ("far", 1.0, 1.0, 1.0, 1.0)], f"gid string, {columns}")
     assert profiles.crowding_radius(groups, 1.0, 5) < 3e-4
+
+
+@pytest.mark.parametrize("initial_radius", [None, 1e-3])
+def test_search_reaches_few_cells_and_finds_all_neighbours(spark, initial_radius):
+    # Made-up profiles: an even cloud, a dense crowd in it and a few far away, below zero too.
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.random((300, 4)), 0.5 + rng.random((100, 4)) / 1e4, 5 * rng.random((5, 4)) - 3])
+    ids = [f"r{i:03d}" for i in range(len(x))]
+    columns = ", ".join(f"{name} double" for name in profiles.FEATURES)
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in zip(ids, x)], f"gadm_id string, {columns}")
+    got = {(r.gadm_id, r.rank): r.neighbor_id for r in profiles.similar_regions(df, 4, initial_radius).collect()}
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distance, np.inf)
+    assert got == {(ids[i], n + 1): ids[j] for i in range(len(x)) for n, j in enumerate(np.argsort(distance[i], kind="stable")[:4])}
+
+
+def test_profiles_are_sent_only_to_cells_within_reach(spark):
+    columns = ", ".join(f"{name} double" for name in profiles.FEATURES)
+    rows = [(f"r{i:02d}", i % 7 / 7, i % 11 / 11, i % 13 / 13, i % 17 / 17) for i in range(60)]
+    plan = plan_text(profiles.similar_regions(spark.createDataFrame(rows, f"gadm_id string, {columns}")))
+    assert "explode(sequence(" in plan and "explode([" not in plan
+
+
+def test_similar_regions_of_none_or_one(spark):
+    columns = ", ".join(f"{name} double" for name in profiles.FEATURES)
+    one = spark.createDataFrame([("a", 0.1, 0.2, 0.3, 0.4)], f"gadm_id string, {columns}")
+    assert profiles.similar_regions(one).collect() == profiles.similar_regions(one.limit(0)).collect() == []
+
+
+def test_similar_regions_that_are_all_copies(spark):
+    columns = ", ".join(f"{name} double" for name in profiles.FEATURES)
+    copies = spark.createDataFrame([(i, 0.1, 0.2, 0.3, 0.4) for i in "abcd"], f"gadm_id string, {columns}")
+    got = {(r.gadm_id, r.rank): (r.neighbor_id, r.distance) for r in profiles.similar_regions(copies, 2).collect()}
+    assert got == {(i, n): (j, 0.0) for i in "abcd" for n, j in enumerate([j for j in "abcd" if j != i][:2], 1)}
