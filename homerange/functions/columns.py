export_model_series: find release dates with one pattern

Symptom: Both passes over the lake, for the region directory and for the series, spent much of their time on the release date in each row's file name.
Evidence: The two scans took 70 of the 110 JVM CPU seconds over 8 million lake rows; the date's pattern was matched again on text that had just been extracted with it.
Fix: The extracted text is cast to a date directly; text that is no real day still gives null.
Effect: at 1 GB of input CPU 2321 -> 1726 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.24 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 1946 -> 1946 MB; at 6 GB of input CPU 11774 -> 9151 s, shuffle 29.80 -> 29.80 GB, spill 0.00 -> 0.00 GB, read 19.56 -> 19.56 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 2277 -> 1779 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 1980 -> 1980 MB.

@@ -48,9 +48,8 @@ def strict_date(c: Column | str) -> Column:
 
 
 def release_date(file_name: Column | str) -> Column:
-    """The release date written inside a release file name (first YYYY-MM-DD in it)."""
-    found = F.regexp_extract(_col(file_name), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return strict_date(F.when(found != "", found))
+    """The release date written inside a release file name (first YYYY-MM-DD in it), null if it is no real day."""
+    return F.regexp_extract(_col(file_name), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
 
 
 def usable_fraction(c: Column | str) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from homerange.functions.columns import release_date
 from homerange.operators import transform
 from homerange.plans import jobs
 from conftest import assert_matches_sql, data_root, plan_text
@@ -189,3 +190,15 @@ def test_a_day_or_number_with_a_line_break_is_not_valid(spark):
     row = spark.range(1).select(strict_date(F.lit("2024-01-05\n")).alias("day"), strict_date(F.lit("2024-01-05")).alias("good"))
     assert row.first().day is None and row.first().good is not None
     assert spark.range(1).select(polygon_level_int(F.lit("2\n")).alias("x")).first().x is None
+
+
+def test_release_date_is_found_with_one_pattern(spark):
+    names = {
+        "movement-distribution-2024-01-08-000.csv": "2024-01-08", "2024-01-08-to-2024-02-05.csv": "2024-01-08",
+        "release-2024-02-30.csv": None, "2024-02-30-2024-03-01.csv": None, "12024-01-081.csv": "2024-01-08", "0000-00-00": None,
+        "release-2024-1-8.csv": None, "٢٠٢٤-٠١-٠٨.csv": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(name,) for name in names], "file_name string").select("file_name", release_date("file_name").alias("day"))
+    assert {r.file_name: r.day and str(r.day) for r in rows.collect()} == names
+    plan = plan_text(rows).lower()
+    assert "regexp_extract" in plan and "rlike" not in plan
